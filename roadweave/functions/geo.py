@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS 84 semi-major axis (metres) and flattening.
@@ -93,7 +93,8 @@ def project_on_segment(
 
     With ``scaled`` the projection is made in the ground metric at P's latitude;
     without it, in plain degrees.  A clamped foot is exactly A or B, and a
-    zero-length segment gives A.
+    zero-length segment gives A.  For large frames prefer
+    :func:`with_segment_projection`, which stages the same arithmetic.
     """
     if scaled:
         kx, ky = metres_per_degree(plat)
@@ -112,12 +113,60 @@ def project_on_segment(
     return flon, flat
 
 
+def with_segment_projection(
+    df: DataFrame,
+    px: str, py: str, ax: str, ay: str, bx: str, by: str,
+    scaled: bool = True,
+    prefix: str = "_",
+) -> DataFrame:
+    """Add the projection of P onto segment AB as staged columns.
+
+    Adds ``{prefix}t`` (clamped segment parameter), ``{prefix}fx``,
+    ``{prefix}fy`` (the foot; exactly A or B when clamped) and ``{prefix}d``:
+    the distance from P to the foot, in metres when ``scaled`` (the metric
+    taken at P's latitude) and in plain degrees otherwise.  Each step is its
+    own projection, so the optimizer keeps shared terms as columns instead of
+    repeating them, and the whole computation stays in generated code.
+    """
+    c = F.col
+    names = [f"{prefix}{n}" for n in ("kx", "ky", "ux", "uy", "vx", "vy", "vv")]
+    kxn, kyn, uxn, uyn, vxn, vyn, vvn = names
+    if scaled:
+        kx, ky = metres_per_degree(c(py))
+    else:
+        kx = ky = F.lit(1.0)
+    s1 = df.select("*", kx.alias(kxn), ky.alias(kyn))
+    s2 = s1.select(
+        "*",
+        ((c(ax) - c(px)) * c(kxn)).alias(uxn),
+        ((c(ay) - c(py)) * c(kyn)).alias(uyn),
+        ((c(bx) - c(ax)) * c(kxn)).alias(vxn),
+        ((c(by) - c(ay)) * c(kyn)).alias(vyn),
+    )
+    s3 = s2.select("*", (c(vxn) * c(vxn) + c(vyn) * c(vyn)).alias(vvn))
+    raw = -(c(uxn) * c(vxn) + c(uyn) * c(vyn)) / F.when(c(vvn) > 0, c(vvn)).otherwise(F.lit(1.0))
+    t = F.when(c(vvn) > 0, F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
+    s4 = s3.select("*", t.alias(f"{prefix}t"))
+    tt = c(f"{prefix}t")
+    ex = c(uxn) + tt * c(vxn)
+    ey = c(uyn) + tt * c(vyn)
+    s5 = s4.select(
+        "*",
+        F.when(tt <= 0, c(ax)).when(tt >= 1, c(bx)).otherwise(c(ax) + tt * (c(bx) - c(ax))).alias(f"{prefix}fx"),
+        F.when(tt <= 0, c(ay)).when(tt >= 1, c(by)).otherwise(c(ay) + tt * (c(by) - c(ay))).alias(f"{prefix}fy"),
+        F.sqrt(ex * ex + ey * ey).alias(f"{prefix}d"),
+    )
+    return s5.drop(*names)
+
+
 def nearest_on_line(p: Column, line: Column, scaled: bool = True) -> Column:
     """Nearest point of ``line`` to point ``p``: struct(d, idx, foot).
 
     ``d`` is the ground distance in metres when ``scaled``, else the squared
     distance in plain degrees.  Ties go to the lowest segment index, i.e. the
     first such point along the line.  A one-point line gives that point.
+    Suited to small frames; large ones use the staged segment rows of
+    :mod:`roadweave.operators.spatial`.
     """
 
     def seg(i):

@@ -1,78 +1,80 @@
 """Cutting ways into links.
 
-The work is organised around one *annotated way* row per way: the way's node
-occurrences in drawing order, each with its position (NULL for nodes missing
-from the extract) and its split flags in both modes.  It costs two shuffles of
-node occurrences: one by node id, to attach positions and node roles, and one
-back by way id.  Everything after that -- flagged nodes, cut points, cut
-pairs, links, deduplication and the link-integrity rule -- is computed inside
-that row with Spark's array functions, so the link stage adds no further
-shuffle.  A way's row is never bigger than its own node list, which is already
-whole in one input row.
+Link building runs over flat node-occurrence rows.  Node roles (how a node is
+used across all ways) come from one combinable aggregate by node id, so a node
+shared by a huge number of ways costs one partial row per task.  The
+occurrences, with roles and positions attached, are then repartitioned once by
+way id; every later step -- the per-(way, node) split flag, the cut points, the
+``lead`` that pairs consecutive cuts, the grouping of shape points into links,
+and the removal of duplicate links -- needs rows of one way only, so it runs
+on that partitioning without another shuffle.
+
+Two rules decide where a way is cut (see :mod:`roadweave.operators.topology`):
+``compat`` reproduces the original script, ``corrected`` what it meant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadweave import COMPAT, CORRECTED, schemas
+from roadweave import COMPAT, CORRECTED, MODES, schemas
 from roadweave.functions import geo
 from roadweave.operators import topology
 
+# Fixed number of id buckets for dense link numbering: the bucket of a link
+# depends only on its way id, never on how the data happens to be partitioned.
+ID_BUCKETS = 1 << 14
 
-def annotate_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per way with a non-empty list: ``way_id, pts``.
+LINK_FIELDS = ("length_cm", "way_id", "ref_node_id", "non_ref_node_id", "geometry")
 
-    ``pts`` is an array sorted by position of
-    ``struct(pos, node_id, geom, compat_split, corrected_split)``; ``geom`` is
-    NULL for unknown nodes, so ``pts[i].pos == i + 1`` always holds.
+
+def _check_mode(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}")
+
+
+def located_occurrences(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Node occurrences with node roles and position, repartitioned by way id.
+
+    Columns: ``way_id, node_id, pos, n, is_end, known, geom`` and the role
+    columns of :func:`topology.node_roles`.  ``geom`` is NULL (``known`` false)
+    for nodes missing from ``nodes``.
     """
     occ = topology.occurrences(ways)
     roles = topology.node_roles(occ)
     located = occ.join(roles, "node_id", "left").join(nodes, "node_id", "left")
-    flagged = located.select(
-        "way_id",
-        F.struct(
-            "pos",
-            "node_id",
-            "geom",
-            topology.occurrence_split(COMPAT).alias("compat_split"),
-            topology.occurrence_split(CORRECTED).alias("corrected_split"),
-        ).alias("pt"),
-    )
-    return flagged.groupBy("way_id").agg(F.array_sort(F.collect_list("pt")).alias("pts"))
+    return located.withColumn("known", F.col("geom").isNotNull()).repartition("way_id")
 
 
-def _known(x: Column) -> Column:
-    return x.geom.isNotNull()
+def flag_occurrences(located: DataFrame, mode: str) -> DataFrame:
+    """Add ``flagged`` (the occurrence's (way, node) pair is split at a known
+    node) and ``cut`` (the position is a cut point) to located occurrences."""
+    _check_mode(mode)
+    split = topology.occurrence_split(mode) & F.col("known")
+    pair = Window.partitionBy("way_id", "node_id")
+    flagged = located.withColumn("flagged", F.max(split.cast("int")).over(pair) == 1)
+    return flagged.withColumn("cut", F.col("known") & (F.col("is_end") | F.col("flagged")))
 
 
-def flagged_nodes(pts: Column, mode: str) -> Column:
-    """Distinct known nodes of the way that are flagged split in ``mode``."""
-    field = "compat_split" if mode == COMPAT else "corrected_split"
-    return F.array_distinct(
-        F.transform(F.filter(pts, lambda x: x[field] & _known(x)), lambda x: x.node_id)
-    )
+def cut_points(flagged: DataFrame) -> DataFrame:
+    """Positions at which each way is cut: ``way_id, pos, node_id, geom``."""
+    return flagged.filter("cut").select("way_id", "pos", "node_id", "geom")
 
 
-def cut_points(pts: Column, flagged: Column) -> Column:
-    """Known positions that are a way end or hold a flagged node, in order."""
-    n = F.size(pts)
-    return F.filter(
-        pts,
-        lambda x: _known(x)
-        & ((x.pos == 1) | (x.pos == n) | F.array_contains(flagged, x.node_id)),
+def consecutive_cut_pairs(cuts: DataFrame) -> DataFrame:
+    """Each cut point paired with the next one along its way (``lead``)."""
+    w = Window.partitionBy("way_id").orderBy("pos")
+    nxt = cuts.select(
+        "way_id",
+        F.col("pos").alias("ref_pos"),
+        F.lead("pos").over(w).alias("non_ref_pos"),
+        F.col("node_id").alias("ref_node_id"),
+        F.lead("node_id").over(w).alias("non_ref_node_id"),
+        F.col("geom").alias("ref_geom"),
+        F.lead("geom").over(w).alias("non_ref_geom"),
     )
-
-
-def cut_pairs(cuts: Column) -> Column:
-    """Each cut point with the next one along the way: struct(a, b)."""
-    m = F.size(cuts)
-    return F.when(
-        m >= 2,
-        F.transform(F.sequence(F.lit(0), m - 2), lambda i: F.struct(cuts[i].alias("a"), cuts[i + 1].alias("b"))),
-    ).otherwise(F.array())
+    return nxt.filter(F.col("non_ref_pos").isNotNull())
 
 
 def degree_length_cm(line: Column) -> Column:
@@ -85,104 +87,124 @@ def ground_length_cm(line: Column) -> Column:
     return F.lit(100.0) * geo.ground_length(line)
 
 
-def _link(length: Column, ref: Column, non_ref: Column, geometry: Column, ref_pos: Column, non_ref_pos: Column) -> Column:
-    return F.struct(
-        length.alias("length_cm"),
-        ref.alias("ref_node_id"),
-        non_ref.alias("non_ref_node_id"),
-        geometry.alias("geometry"),
-        ref_pos.cast("int").alias("ref_pos"),
-        non_ref_pos.cast("int").alias("non_ref_pos"),
-    )
-
+def segment_links(pairs: DataFrame) -> DataFrame:
+    """One straight two-point link per cut pair; the shape points between are dropped.
 
-def segment_link_array(pairs: Column) -> Column:
-    """One straight two-point link per cut pair (shape points between dropped)."""
+    The length goes through the same expression as whole-way links, so a
+    two-point line gets a bit-identical length either way.
+    """
+    line = F.array("ref_geom", "non_ref_geom")
+    return pairs.select(
+        degree_length_cm(line).alias("length_cm"),
+        "way_id",
+        "ref_node_id",
+        "non_ref_node_id",
+        line.alias("geometry"),
+        "ref_pos",
+        "non_ref_pos",
+    )
 
-    def one(p):
-        # 100 x (0.0 + d) == 100 x d exactly, so this equals degree_length_cm of the same line.
-        a, b = p.a.geom, p.b.geom
-        length = F.lit(100.0) * geo.planar_distance(a.lon, a.lat, b.lon, b.lat)
-        return _link(length, p.a.node_id, p.b.node_id, F.array(a, b), p.a.pos, p.b.pos)
 
-    return F.transform(pairs, one)
+def _ordered_line(points: Column) -> Column:
+    """Geometry from a collected ``struct(pos, geom)`` list, in position order."""
+    return F.transform(F.array_sort(points), lambda x: x.geom)
 
 
-def whole_way_link_array(pts: Column, flagged: Column, require_known_ends: bool) -> Column:
-    """The full-shape link of a way with no flagged node, as a 0/1-element array.
+def way_shapes(flagged_or_located: DataFrame) -> DataFrame:
+    """Each way as one line through its known nodes, with the way's flags.
 
-    Needs two or more known points.  With ``require_known_ends`` it also needs
-    both end nodes known, which is exactly the link-integrity rule for this
-    kind of link (a way's end nodes are network vertices when known).
+    Returns ``way_id, geometry, first_node_id, last_node_id, ends_known,
+    any_flagged, n``; ways with no known node are dropped.
     """
-    n = F.size(pts)
-    line = F.transform(F.filter(pts, _known), lambda x: x.geom)
-    keep = (F.size(flagged) == 0) & (F.size(line) >= 2)
-    if require_known_ends:
-        keep = keep & pts[0].geom.isNotNull() & F.element_at(pts, -1).geom.isNotNull()
-    link = _link(degree_length_cm(line), pts[0].node_id, F.element_at(pts, -1).node_id, line, F.lit(1), n)
-    return F.when(keep, F.array(link)).otherwise(F.array())
-
+    df = flagged_or_located
+    has_flag = "flagged" in df.columns
+    grouped = df.groupBy("way_id").agg(
+        F.collect_list(F.when(F.col("known"), F.struct("pos", "geom"))).alias("_pts"),
+        F.max(F.when(F.col("pos") == 1, F.col("node_id"))).alias("first_node_id"),
+        F.max(F.when(F.col("pos") == F.col("n"), F.col("node_id"))).alias("last_node_id"),
+        F.min(F.when(F.col("is_end"), F.col("known").cast("int"))).alias("_ends_known"),
+        (F.max(F.col("flagged").cast("int")) if has_flag else F.lit(0)).alias("_any_flag"),
+        F.max("n").alias("n"),
+    )
+    return grouped.filter(F.size("_pts") > 0).select(
+        "way_id",
+        _ordered_line(F.col("_pts")).alias("geometry"),
+        "first_node_id",
+        "last_node_id",
+        (F.col("_ends_known") == 1).alias("ends_known"),
+        (F.col("_any_flag") == 1).alias("any_flagged"),
+        "n",
+    )
 
-def corrected_link_array(pts: Column, pairs: Column) -> Column:
-    """One link per cut pair with every known vertex between, true lengths."""
 
-    def one(p):
-        span = F.slice(pts, p.a.pos, p.b.pos - p.a.pos + 1)
-        line = F.transform(F.filter(span, _known), lambda x: x.geom)
-        return _link(ground_length_cm(line), p.a.node_id, p.b.node_id, line, p.a.pos, p.b.pos)
+def whole_way_links(flagged: DataFrame) -> DataFrame:
+    """One full-shape link per way with no flagged node (the script's second kind).
 
-    return F.filter(F.transform(pairs, one), lambda l: F.size(l.geometry) >= 2)
+    Needs at least two known points and both end nodes known; ``ref_node_id``
+    and ``non_ref_node_id`` are the first and last entries of the node list.
+    """
+    lines = way_shapes(flagged).filter(
+        ~F.col("any_flagged") & F.col("ends_known") & (F.size("geometry") >= 2)
+    )
+    return lines.select(
+        degree_length_cm(F.col("geometry")).alias("length_cm"),
+        "way_id",
+        F.col("first_node_id").alias("ref_node_id"),
+        F.col("last_node_id").alias("non_ref_node_id"),
+        "geometry",
+        F.lit(1).alias("ref_pos"),
+        F.col("n").cast("int").alias("non_ref_pos"),
+    )
 
 
-def distinct_links(ordered: Column) -> Column:
-    """Drop links equal on (length, ends, geometry), keeping the earliest by position.
+def merge_links(segment: DataFrame, whole: DataFrame) -> DataFrame:
+    """Union of both link kinds with exact duplicates (all five fields) removed.
 
-    ``ordered`` must be a column already sorted with ``array_sort`` (links sort
-    by length, ends, geometry, then positions), so equal links are adjacent.
+    Grouping includes ``way_id``, so it runs on the by-way partitioning; the
+    earliest positions of a duplicated link are kept for stable numbering.
     """
+    both = segment.unionByName(whole)
+    return both.groupBy(*LINK_FIELDS).agg(
+        F.min(F.struct("ref_pos", "non_ref_pos")).alias("_p")
+    ).select(*LINK_FIELDS, "_p.ref_pos", "_p.non_ref_pos")
 
-    def key(l):
-        return F.struct(l.length_cm, l.ref_node_id, l.non_ref_node_id, l.geometry)
-
-    return F.filter(
-        ordered, lambda l, i: (i == 0) | (key(l) != key(F.element_at(ordered, F.greatest(i, F.lit(1)))))
-    )
 
+def corrected_links(flagged: DataFrame) -> DataFrame:
+    """One link per consecutive cut pair holding every known vertex between.
 
-def way_links(annotated: DataFrame, mode: str = COMPAT) -> DataFrame:
-    """Per way: the final link array of ``mode`` plus its flagged nodes and cuts."""
-    staged = annotated.select("way_id", "pts", flagged_nodes(F.col("pts"), mode).alias("flagged"))
-    staged = staged.withColumn("cuts", cut_points(F.col("pts"), F.col("flagged")))
-    staged = staged.withColumn("pairs", cut_pairs(F.col("cuts")))
-    if mode == COMPAT:
-        staged = staged.withColumn(
-            "candidates",
-            F.array_sort(
-                F.concat(
-                    segment_link_array(F.col("pairs")),
-                    whole_way_link_array(F.col("pts"), F.col("flagged"), require_known_ends=True),
-                )
-            ),
-        )
-        return staged.withColumn("links", distinct_links(F.col("candidates"))).drop("candidates")
-    return staged.withColumn("links", corrected_link_array(F.col("pts"), F.col("pairs")))
-
-
-def explode_rows(df: DataFrame, array_col, alias: str, *keep: str) -> DataFrame:
-    """Explode an array column into rows, dropping rows of empty arrays.
-
-    ``explode`` makes Catalyst infer a ``size(array) > 0`` filter and push it
-    below the projection that builds the array, which evaluates a costly array
-    expression twice; ``explode_outer`` plus a null filter does not.
+    A known occurrence belongs to the link that starts at the last cut at or
+    before it; a cut point also closes the link before it.  Links are grouped
+    by (way, link index), which the by-way partitioning already clusters.
     """
-    return df.select(*keep, F.explode_outer(array_col).alias(alias)).filter(F.col(alias).isNotNull())
-
-
-def explode_links(per_way: DataFrame, column: str = "links") -> DataFrame:
-    """Flatten a per-way link array into rows, keeping positions for ordering."""
-    return explode_rows(per_way, F.col(column), "l", "way_id").select(
-        "l.length_cm", "way_id", "l.ref_node_id", "l.non_ref_node_id", "l.geometry", "l.ref_pos", "l.non_ref_pos"
+    known = flagged.filter("known")
+    running = Window.partitionBy("way_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("way_id")
+    counted = known.select(
+        "way_id",
+        "pos",
+        "node_id",
+        "geom",
+        "cut",
+        F.sum(F.col("cut").cast("int")).over(running).alias("_c"),
+        F.sum(F.col("cut").cast("int")).over(whole).alias("_m"),
+    )
+    idx = F.array(F.col("_c"), F.when(F.col("cut"), F.col("_c") - 1))
+    member = counted.select(
+        "way_id", "pos", "node_id", "geom", "_m", F.explode(idx).alias("_link")
+    ).filter((F.col("_link") >= 1) & (F.col("_link") < F.col("_m")))
+    grouped = member.groupBy("way_id", "_link").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "node_id", "geom"))).alias("_pts")
+    )
+    pts = F.col("_pts")
+    line = F.transform(pts, lambda x: x.geom)
+    return grouped.filter(F.size(pts) >= 2).select(
+        ground_length_cm(line).alias("length_cm"),
+        "way_id",
+        pts[0].node_id.alias("ref_node_id"),
+        F.element_at(pts, -1).node_id.alias("non_ref_node_id"),
+        line.alias("geometry"),
+        pts[0].pos.alias("ref_pos"),
+        F.element_at(pts, -1).pos.alias("non_ref_pos"),
     )
 
 
@@ -192,58 +214,77 @@ def attach_way_tags(links: DataFrame, ways: DataFrame) -> DataFrame:
 
 
 def enforce_link_integrity(links: DataFrame, network_nodes_df: DataFrame) -> DataFrame:
-    """Keep links whose both end nodes are network vertices (two semi-joins)."""
+    """Keep links whose both end nodes are network vertices (two semi-joins).
+
+    Links built by :func:`build_link_rows` already satisfy this (cut points are
+    known ends or flagged pairs, and whole-way links require known ends), so
+    the pipeline does not pay for these joins; this operator is for links from
+    elsewhere.
+    """
     vertices = network_nodes_df.select("node_id")
     return links.join(
         vertices.withColumnRenamed("node_id", "ref_node_id"), "ref_node_id", "left_semi"
     ).join(vertices.withColumnRenamed("node_id", "non_ref_node_id"), "non_ref_node_id", "left_semi")
 
 
-def assign_link_ids(links: DataFrame, buckets: int = 4096) -> DataFrame:
+def assign_link_ids(links: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """Number links densely 1..N, identically on every run and partitioning.
 
     Links are spread over ``buckets`` hash buckets of their way id, numbered
-    within a bucket by (way, positions, point count), and each bucket is offset
-    by the links of the buckets before it.  The offset table has at most
+    within a bucket by (way, positions, geometry), and each bucket is offset by
+    the links of the buckets before it.  The offset table has at most
     ``buckets`` rows, a bound fixed in advance, so broadcasting it is safe; no
-    step orders the whole table in one task.
+    step orders the whole link table in one task.  Needs ``ref_pos`` and
+    ``non_ref_pos``, which it drops.
     """
-    from pyspark.sql import Window
-
     keyed = links.withColumn("_bucket", F.pmod(F.xxhash64("way_id"), F.lit(buckets)))
     order = Window.partitionBy("_bucket").orderBy(
-        "way_id", "ref_pos", "non_ref_pos", F.size("geometry"), "ref_node_id", "non_ref_node_id", "length_cm"
+        "way_id", "ref_pos", "non_ref_pos", F.size("geometry"), "ref_node_id", "non_ref_node_id",
+        "length_cm", "geometry",
     )
     numbered = keyed.withColumn("_rn", F.row_number().over(order))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    return numbered.join(F.broadcast(offsets), "_bucket").withColumn(
-        "link_id", (F.col("_offset") + F.col("_rn")).cast("long")
-    ).drop("_bucket", "_rn", "_offset")
-
-
-def build_link_rows(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT, annotated: DataFrame | None = None) -> DataFrame:
-    """Final links of ``mode`` with ids and tags, plus ``ref_pos``/``non_ref_pos``."""
-    if annotated is None:
-        annotated = annotate_ways(ways, nodes)
-    rows = explode_links(way_links(annotated, mode))
-    tagged = attach_way_tags(rows, ways)
-    return assign_link_ids(tagged)
-
-
-def stage_end_nodes(per_way: DataFrame) -> DataFrame:
-    """The end_nodes table from :func:`way_links` output: flagged pairs and known ends."""
-    pts = F.col("pts")
-    flagged = F.filter(pts, lambda x: _known(x) & F.array_contains(F.col("flagged"), x.node_id))
-    ends = F.filter(F.array_distinct(F.array(pts[0], F.element_at(pts, -1))), _known)
-
-    def as_row(x, split: bool):
-        return F.struct(x.node_id.alias("node_id"), F.lit(split).alias("split"), x.geom.alias("geom"))
-
-    rows = F.array_distinct(
-        F.concat(F.transform(flagged, lambda x: as_row(x, True)), F.transform(ends, lambda x: as_row(x, False)))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return (
+        numbered.join(F.broadcast(offsets), "_bucket")
+        .withColumn("link_id", (F.col("_offset") + F.col("_rn")).cast("long"))
+        .drop("_bucket", "_rn", "_offset", "ref_pos", "non_ref_pos")
     )
-    return explode_rows(per_way, rows, "r", "way_id").select("way_id", "r.node_id", "r.split", "r.geom")
+
+
+def unnumbered_links(flagged: DataFrame, mode: str) -> DataFrame:
+    """Final links of ``mode`` before tags and ids, with ``ref_pos``/``non_ref_pos``."""
+    _check_mode(mode)
+    if mode == COMPAT:
+        pairs = consecutive_cut_pairs(cut_points(flagged))
+        return merge_links(segment_links(pairs), whole_way_links(flagged))
+    return corrected_links(flagged)
+
+
+def end_nodes(flagged: DataFrame) -> DataFrame:
+    """The end_nodes table: known flagged pairs (``split`` true) and known way
+    ends (``split`` false), distinct; a pair that is both gives two rows."""
+    rows = flagged.filter(F.col("known") & (F.col("flagged") | F.col("is_end"))).select(
+        "way_id",
+        "node_id",
+        F.explode(
+            F.array_distinct(
+                F.array(F.when(F.col("flagged"), F.lit(True)), F.when(F.col("is_end"), F.lit(False)))
+            )
+        ).alias("split"),
+        "geom",
+    )
+    return rows.filter(F.col("split").isNotNull()).dropDuplicates(["way_id", "node_id", "split"])
+
+
+def build_link_rows(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT) -> DataFrame:
+    """Final links of ``mode`` with ids and tags (``links`` table columns)."""
+    flagged = flag_occurrences(located_occurrences(ways, nodes), mode)
+    tagged = attach_way_tags(unnumbered_links(flagged, mode), ways)
+    return assign_link_ids(tagged).select(*schemas.LINK_COLUMNS)

@@ -190,15 +190,12 @@ def stop_connections(matches: DataFrame, stops: DataFrame, links: DataFrame, mod
     nearest on the ground.  Either way the first such point along the line wins
     a tie.  ``length_cm`` is the match's stored distance.
     """
-    joined = matches.select("link_id", "sign_id", "dist_cm").join(
-        links.select("link_id", F.col("geometry").alias("_line")), "link_id"
-    ).join(stops.select("sign_id", F.col("geom").alias("_p")), "sign_id")
-    near = geo.nearest_on_line(F.col("_p"), F.col("_line"), scaled=(mode == CORRECTED))
-    return joined.select(
+    feet = spatial.nearest_points(matches, stops, links, scaled=(mode == CORRECTED))
+    return matches.select("link_id", "sign_id", "dist_cm").join(feet, ["sign_id", "link_id"]).select(
         "link_id",
         "sign_id",
         F.col("dist_cm").alias("length_cm"),
-        F.array(F.col("_p"), near.foot).alias("geometry"),
+        F.array(geo.point(F.col("px"), F.col("py")), geo.point(F.col("fx"), F.col("fy"))).alias("geometry"),
     )
 
 

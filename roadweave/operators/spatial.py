@@ -3,7 +3,7 @@
 Spark plans a distance predicate as a nested-loop join, so the join is turned
 into an equi-join on grid cells:
 
-1. every line is cut into segments, and each segment is given the cells its
+1. every line is cut into segment rows, and each segment is given the cells its
    bounding box covers -- long segments are covered piece by piece, so the
    number of cells grows with length, not with its square;
 2. every point is given the cells covered by its search box (the lon/lat box
@@ -12,9 +12,13 @@ into an equi-join on grid cells:
    each candidate is tested;
 4. a pair found through several cells or segments keeps its smallest distance.
 
+Every step is a flat ``explode`` of a ``sequence`` over plain double columns, so
+the distance arithmetic stays inside whole-stage code generation.  Only ids
+and segment end points travel through the join; full line geometry stays out.
+
 The cell size is a parameter.  Dense cells are the skew risk; adaptive
-execution splits oversized join partitions, and a smaller cell bounds the
-work per cell.
+execution splits oversized join partitions, and a smaller cell bounds the work
+per cell.
 """
 
 from __future__ import annotations
@@ -31,20 +35,23 @@ _BOX_MARGIN_DEG = 1e-7
 
 
 def line_segments(lines: DataFrame, id_col: str = "link_id", geometry: str = "geometry") -> DataFrame:
-    """One row per segment: id, seg index, and end points a, b.
+    """One row per segment: ``id_col, seg, ax, ay, bx, by`` (plain doubles).
 
     A one-point line gives one degenerate segment so that it can still match.
     """
     g = F.col(geometry)
     n = F.size(g)
-    idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).when(n == 1, F.array(F.lit(0))).otherwise(
-        F.array().cast("array<int>")
-    )
-    return lines.select(id_col, g.alias("_g"), F.explode(idx).alias("seg")).select(
+    idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).when(n == 1, F.array(F.lit(0)))
+    exploded = lines.select(id_col, g.alias("_g"), F.explode(idx).alias("seg"))
+    a = F.col("_g")[F.col("seg")]
+    b = F.coalesce(F.get(F.col("_g"), F.col("seg") + 1), a)
+    return exploded.select(
         id_col,
         "seg",
-        F.col("_g")[F.col("seg")].alias("a"),
-        F.coalesce(F.get(F.col("_g"), F.col("seg") + 1), F.col("_g")[F.col("seg")]).alias("b"),
+        a.lon.alias("ax"),
+        a.lat.alias("ay"),
+        b.lon.alias("bx"),
+        b.lat.alias("by"),
     )
 
 
@@ -53,44 +60,57 @@ def _cell(x: Column, cell_deg: float) -> Column:
 
 
 def segment_cells(segments: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """Give each segment every cell that a piece of it touches: adds cx, cy."""
-    a, b = F.col("a"), F.col("b")
-    dx = b.lon - a.lon
-    dy = b.lat - a.lat
-    pieces = F.greatest(F.lit(1), F.ceil(F.greatest(F.abs(dx), F.abs(dy)) / F.lit(cell_deg)).cast("int"))
-
-    def piece(k):
-        t0 = k / pieces
-        t1 = (k + 1) / pieces
-        x0 = a.lon + t0 * dx
-        x1 = F.when(k + 1 == pieces, b.lon).otherwise(a.lon + t1 * dx)
-        y0 = a.lat + t0 * dy
-        y1 = F.when(k + 1 == pieces, b.lat).otherwise(a.lat + t1 * dy)
-        xs = F.sequence(_cell(F.least(x0, x1), cell_deg), _cell(F.greatest(x0, x1), cell_deg))
-        ys = F.sequence(_cell(F.least(y0, y1), cell_deg), _cell(F.greatest(y0, y1), cell_deg))
-        return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
-
-    cells = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), pieces - 1), piece)))
+    """Give each segment every cell that a piece of it touches: adds ``cx, cy``.
+
+    A segment is cut into pieces no longer than one cell in either direction,
+    and each piece contributes the cells of its bounding box.  Cells shared by
+    neighbouring pieces may repeat; the final per-pair minimum absorbs that.
+    """
+    dx = F.col("bx") - F.col("ax")
+    dy = F.col("by") - F.col("ay")
+    pieces = F.greatest(
+        F.lit(1), F.ceil(F.greatest(F.abs(dx), F.abs(dy)) / F.lit(cell_deg)).cast("int")
+    )
+    with_pieces = segments.withColumn("_k", F.explode(F.sequence(F.lit(0), pieces - 1))).withColumn(
+        "_np", pieces
+    )
+    k = F.col("_k")
+    np_ = F.col("_np")
+    t0 = k / np_
+    t1 = (k + 1) / np_
+    x0 = F.col("ax") + t0 * dx
+    x1 = F.when(k + 1 == np_, F.col("bx")).otherwise(F.col("ax") + t1 * dx)
+    y0 = F.col("ay") + t0 * dy
+    y1 = F.when(k + 1 == np_, F.col("by")).otherwise(F.col("ay") + t1 * dy)
+    boxed = with_pieces.select(
+        *segments.columns,
+        _cell(F.least(x0, x1), cell_deg).alias("_x0"),
+        _cell(F.greatest(x0, x1), cell_deg).alias("_x1"),
+        _cell(F.least(y0, y1), cell_deg).alias("_y0"),
+        _cell(F.greatest(y0, y1), cell_deg).alias("_y1"),
+    )
     return (
-        segments.select("*", F.explode_outer(cells).alias("_c"))
-        .filter(F.col("_c").isNotNull())
-        .select("*", "_c.cx", "_c.cy")
-        .drop("_c")
+        boxed.withColumn("cx", F.explode(F.sequence("_x0", "_x1")))
+        .withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
+        .drop("_x0", "_x1", "_y0", "_y1")
     )
 
 
 def point_cells(points: DataFrame, radius_m: float, cell_deg: float = DEFAULT_CELL_DEG, geom: str = "geom") -> DataFrame:
-    """Give each point every cell its search box covers: adds cx, cy."""
+    """Give each point every cell its search box covers: adds ``cx, cy``."""
     box = geo.search_box(F.col(geom), radius_m)
     m = F.lit(_BOX_MARGIN_DEG)
-    xs = F.sequence(_cell(box["min_lon"] - m, cell_deg), _cell(box["max_lon"] + m, cell_deg))
-    ys = F.sequence(_cell(box["min_lat"] - m, cell_deg), _cell(box["max_lat"] + m, cell_deg))
-    cells = F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
+    boxed = points.select(
+        "*",
+        _cell(box["min_lon"] - m, cell_deg).alias("_x0"),
+        _cell(box["max_lon"] + m, cell_deg).alias("_x1"),
+        _cell(box["min_lat"] - m, cell_deg).alias("_y0"),
+        _cell(box["max_lat"] + m, cell_deg).alias("_y1"),
+    )
     return (
-        points.select("*", F.explode_outer(cells).alias("_c"))
-        .filter(F.col("_c").isNotNull())
-        .select("*", "_c.cx", "_c.cy")
-        .drop("_c")
+        boxed.withColumn("cx", F.explode(F.sequence("_x0", "_x1")))
+        .withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
+        .drop("_x0", "_x1", "_y0", "_y1")
     )
 
 
@@ -105,14 +125,52 @@ def points_near_lines(
     """Every (point, line) pair within ``radius_m`` metres: ``point_id, line_id, distance_m``.
 
     ``points`` needs ``point_id, geom``; ``lines`` needs ``line_id, geometry``.
-    Only ids and end points travel through the cell join; full line geometry
-    stays out of it.
+    The distance is to the nearest point of the whole line, judged unrounded.
     """
-    p = point_cells(points.select(point_id, "geom"), radius_m, cell_deg)
+    p = point_cells(
+        points.select(point_id, F.col("geom.lon").alias("px"), F.col("geom.lat").alias("py"),
+                      F.col("geom")),
+        radius_m,
+        cell_deg,
+    ).drop("geom")
     s = segment_cells(line_segments(lines.select(line_id, "geometry"), line_id), cell_deg)
     cand = p.join(s, ["cx", "cy"], "inner")
-    g = F.col("geom")
-    flon, flat = geo.project_on_segment(g.lon, g.lat, F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat"))
-    dist = geo.ground_distance(g.lon, g.lat, flon, flat)
-    within = cand.select(point_id, line_id, dist.alias("d")).filter(F.col("d") <= F.lit(float(radius_m)))
-    return within.groupBy(point_id, line_id).agg(F.min("d").alias("distance_m"))
+    measured = geo.with_segment_projection(cand, "px", "py", "ax", "ay", "bx", "by", scaled=True)
+    within = measured.filter(F.col("_d") <= F.lit(float(radius_m)))
+    return within.groupBy(point_id, line_id).agg(F.min("_d").alias("distance_m"))
+
+
+def nearest_points(
+    pairs: DataFrame,
+    points: DataFrame,
+    lines: DataFrame,
+    scaled: bool,
+    point_id: str = "sign_id",
+    line_id: str = "link_id",
+) -> DataFrame:
+    """For each (point, line) pair, the point of the line nearest the point.
+
+    Returns ``point_id, line_id, px, py, fx, fy, d``: ``d`` in metres when
+    ``scaled``, else in plain degrees (the foot is then the nearest point in
+    unscaled longitude/latitude).  On a tie the first such point along the line
+    wins.  Work is one row per segment of each paired line, then one combinable
+    ``min`` per pair.
+    """
+    keyed = pairs.select(point_id, line_id)
+    segs = line_segments(lines.select(line_id, "geometry"), line_id)
+    located = keyed.join(
+        points.select(point_id, F.col("geom.lon").alias("px"), F.col("geom.lat").alias("py")), point_id
+    ).join(segs, line_id)
+    measured = geo.with_segment_projection(located, "px", "py", "ax", "ay", "bx", "by", scaled=scaled)
+    best = measured.groupBy(point_id, line_id).agg(
+        F.min(F.struct("_d", "seg", "_fx", "_fy", "px", "py")).alias("_b")
+    )
+    return best.select(
+        point_id,
+        line_id,
+        F.col("_b.px").alias("px"),
+        F.col("_b.py").alias("py"),
+        F.col("_b._fx").alias("fx"),
+        F.col("_b._fy").alias("fy"),
+        F.col("_b._d").alias("d"),
+    )

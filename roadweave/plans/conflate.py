@@ -3,8 +3,8 @@
 ``build_links`` cuts ways into links and stores ``end_nodes``, ``new_nodes``
 and ``links``; ``match_stops`` stores ``bus_stop_link``; ``conflate`` runs both
 and adds ``connection`` and the three sanity counts.  Stage tables are written
-under one folder and read back, so every stage starts from stored files and a
-rerun replaces them all.
+under one folder and read back, so every stage starts from stored files (a
+lost executor costs at most the running stage) and a rerun replaces them all.
 """
 
 from __future__ import annotations
@@ -12,39 +12,44 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadweave import COMPAT, MODES, schemas
 from roadweave.operators import links as L
 from roadweave.operators import matching as M
-from roadweave.operators import spatial, topology
+from roadweave.operators import spatial
 from roadweave.sources.stage import replace_table
 
-LINK_OUTPUT = list(schemas.LINK_COLUMNS)
+# The original script's expected sanity counts for its own city extract.
+REFERENCE_EXPECTED = {"unmatched_stops": 2, "links": 19095, "new_nodes": 14144}
 
 
 @dataclass
 class Network:
     """Lazy frames of one network build."""
 
-    per_way: DataFrame
+    flagged: DataFrame
     end_nodes: DataFrame
     new_nodes: DataFrame
-    links: DataFrame  # with internal ref_pos / non_ref_pos columns
+    links: DataFrame
+
+
+def network_nodes(end_nodes_df: DataFrame) -> DataFrame:
+    """The new_nodes table: distinct vertices of the link network."""
+    return end_nodes_df.groupBy("node_id").agg(F.min("geom").alias("geom"))
 
 
 def network(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT, persist: bool = False) -> Network:
-    """Build every network frame of ``mode`` from one annotated-way pass."""
+    """Every network frame of ``mode`` from one pass over located occurrences."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
-    per_way = L.way_links(L.annotate_ways(ways, nodes), mode)
+    flagged = L.flag_occurrences(L.located_occurrences(ways, nodes), mode)
     if persist:
-        per_way = per_way.persist(StorageLevel.MEMORY_AND_DISK)
-    end_nodes = L.stage_end_nodes(per_way)
-    new_nodes = topology.network_nodes(end_nodes)
-    links = L.assign_link_ids(L.attach_way_tags(L.explode_links(per_way), ways))
-    return Network(per_way, end_nodes, new_nodes, links)
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    ends = L.end_nodes(flagged)
+    links = L.assign_link_ids(L.attach_way_tags(L.unnumbered_links(flagged, mode), ways))
+    return Network(flagged, ends, network_nodes(ends), links.select(*schemas.LINK_COLUMNS))
 
 
 def build_links(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT, stage_dir: str | None = None) -> dict[str, DataFrame]:
@@ -53,20 +58,24 @@ def build_links(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT, stage_dir
     Without ``stage_dir`` nothing is written and the frames stay lazy.
     """
     net = network(ways, nodes, mode, persist=stage_dir is not None)
-    links = net.links.select(*LINK_OUTPUT)
     if stage_dir is None:
-        return {"end_nodes": net.end_nodes, "new_nodes": net.new_nodes, "links": links}
+        return {"end_nodes": net.end_nodes, "new_nodes": net.new_nodes, "links": net.links}
     try:
         end_nodes = replace_table(net.end_nodes, f"{stage_dir}/end_nodes")
-        new_nodes = replace_table(topology.network_nodes(end_nodes), f"{stage_dir}/new_nodes")
-        links = replace_table(links, f"{stage_dir}/links")
+        links = replace_table(net.links, f"{stage_dir}/links")
     finally:
-        net.per_way.unpersist()
+        net.flagged.unpersist()
+    new_nodes = replace_table(network_nodes(end_nodes), f"{stage_dir}/new_nodes")
     return {"end_nodes": end_nodes, "new_nodes": new_nodes, "links": links}
 
 
 def eligible_roads(links: DataFrame, mode: str = COMPAT) -> DataFrame:
-    """Road links a stop may match: road classes minus junction-internal links."""
+    """Road links a stop may match: road classes minus junction-internal links.
+
+    The junction length limit applies to ``length_cm`` as stored: degrees x 100
+    in ``compat`` (so nearly every road passes it), true centimetres in
+    ``corrected``.
+    """
     return M.matchable_links(M.filter_roads(links))
 
 
@@ -92,8 +101,8 @@ def network_checks(
 ) -> DataFrame:
     """The three sanity counts, with caller-given expected values.
 
-    Returns ``check, actual, expected, passed``; ``passed`` is NULL where no
-    expected value was given.
+    Returns ``check, actual, expected, passed``; ``expected`` and ``passed``
+    are NULL where no expected value was given.
     """
     expected = expected or {}
     parts = [
@@ -103,11 +112,10 @@ def network_checks(
     ]
     out = None
     for name, frame in parts:
-        exp = expected.get(name)
         row = frame.select(
             F.lit(name).alias("check"),
             F.col("actual").cast("long").alias("actual"),
-            F.lit(exp).cast("long").alias("expected"),
+            F.lit(expected.get(name)).cast("long").alias("expected"),
         )
         out = row if out is None else out.unionByName(row)
     return out.withColumn("passed", F.col("actual") == F.col("expected"))
@@ -138,17 +146,3 @@ def conflate(
         connection = replace_table(connection, f"{stage_dir}/connection")
     checks = network_checks(stops, connection, links, built["new_nodes"], expected)
     return {**built, "bus_stop_link": matches, "connection": connection, "checks": checks}
-
-
-def run_conflation(
-    spark: SparkSession,
-    base_dir: str,
-    mode: str = COMPAT,
-    stage_dir: str | None = None,
-    expected: dict[str, int] | None = None,
-) -> dict[str, DataFrame]:
-    """One entry point: input folder and mode in, stage tables out."""
-    from roadweave.sources.tables import Inputs
-
-    src = Inputs(spark, base_dir)
-    return conflate(src.ways(), src.nodes(), src.stops(), mode, stage_dir, expected)
