@@ -227,7 +227,7 @@ def enforce_link_integrity(links: DataFrame, network_nodes_df: DataFrame) -> Dat
     ).join(vertices.withColumnRenamed("node_id", "non_ref_node_id"), "non_ref_node_id", "left_semi")
 
 
-def assign_link_ids(links: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
+def assign_link_ids(links: DataFrame, buckets: int = ID_BUCKETS, keep_positions: bool = False) -> DataFrame:
     """Number links densely 1..N, identically on every run and partitioning.
 
     Links are spread over ``buckets`` hash buckets of their way id, numbered
@@ -235,7 +235,7 @@ def assign_link_ids(links: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     the links of the buckets before it.  The offset table has at most
     ``buckets`` rows, a bound fixed in advance, so broadcasting it is safe; no
     step orders the whole link table in one task.  Needs ``ref_pos`` and
-    ``non_ref_pos``, which it drops.
+    ``non_ref_pos``, which it drops unless ``keep_positions``.
     """
     keyed = links.withColumn("_bucket", F.pmod(F.xxhash64("way_id"), F.lit(buckets)))
     order = Window.partitionBy("_bucket").orderBy(
@@ -251,11 +251,12 @@ def assign_link_ids(links: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    return (
+    out = (
         numbered.join(F.broadcast(offsets), "_bucket")
         .withColumn("link_id", (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_rn", "_offset", "ref_pos", "non_ref_pos")
+        .drop("_bucket", "_rn", "_offset")
     )
+    return out if keep_positions else out.drop("ref_pos", "non_ref_pos")
 
 
 def unnumbered_links(flagged: DataFrame, mode: str) -> DataFrame:

@@ -50,34 +50,32 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names.
+    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Only
-    when neither is set does it name one, inside the warehouse folder, and make
-    it the context's checkpoint directory so ``DataFrame.checkpoint`` works.
+    Only when that is unset does it name one inside the warehouse folder.  In
+    either case it makes sure the context has a checkpoint directory, so that
+    ``DataFrame.checkpoint`` works, without replacing one already set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if current:
-        return current
     named = _conf(spark, "spark.checkpoint.dir")
     if not named:
         named = warehouse_root(spark).rstrip("/") + "/roadweave-checkpoints"
-    sc.setCheckpointDir(named)
-    return sc.getCheckpointDir() or named
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    return named
 
 
 def stage_root(spark: SparkSession, *parts: str) -> str:
     """Folder for stage tables of one input set.
 
-    ``roadweave.stage.dir`` overrides the default, which sits in the warehouse.
-    The input location is hashed into the path so that runs over different
-    inputs never overwrite each other's stages, while a rerun over the same
-    inputs replaces them.
+    ``roadweave.stage.dir`` overrides the default, which sits in the shared
+    checkpoint folder the session names (see :func:`checkpoint_root`).  The
+    input location and mode are hashed into the path so that runs over
+    different inputs never overwrite each other's stages, while a rerun over
+    the same inputs replaces them.
     """
-    base = _conf(spark, "roadweave.stage.dir") or (warehouse_root(spark).rstrip("/") + "/roadweave")
-    key = [p for p in parts]
-    if key:
-        digest = hashlib.sha1("\x00".join(key).encode()).hexdigest()[:12]
+    base = _conf(spark, "roadweave.stage.dir") or (checkpoint_root(spark).rstrip("/") + "/roadweave-stages")
+    if parts:
+        digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
         return f"{base.rstrip('/')}/{digest}"
     return base
