@@ -33,6 +33,15 @@ def read_layer_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LAYER_FILE).parquet(path)
 
 
+def _one_point_per_id(df: DataFrame, id_col: str, out_id: str) -> DataFrame:
+    """One ``geom`` per id, for tables whose rows with equal id are copies."""
+    return (
+        df.groupBy(F.col(id_col).alias(out_id))
+        .agg(F.min("geom.lon").alias("lon"), F.min("geom.lat").alias("lat"))
+        .select(out_id, F.struct("lon", "lat").alias("geom"))
+    )
+
+
 def scan_ways(raw_ways: DataFrame) -> DataFrame:
     """Ways with their node lists and the five conflation tags, unchanged.
 
@@ -45,10 +54,11 @@ def scan_ways(raw_ways: DataFrame) -> DataFrame:
 def scan_nodes(raw_nodes: DataFrame) -> DataFrame:
     """One position per node id.
 
-    Repeated node rows are exact copies, so any one of them is kept; the
-    aggregate runs map-side first, so even a hot id costs one row per task.
+    Repeated node rows are exact copies, so any one of them is kept.  The
+    aggregate is over plain doubles, so it runs as a map-side hash aggregate:
+    even a hot id costs one partial row per task.
     """
-    return raw_nodes.select("node_id", "geom").groupBy("node_id").agg(F.min("geom").alias("geom"))
+    return _one_point_per_id(raw_nodes, "node_id", "node_id")
 
 
 def scan_stops(raw_stops: DataFrame) -> DataFrame:
@@ -57,11 +67,7 @@ def scan_stops(raw_stops: DataFrame) -> DataFrame:
     Every detection is kept whatever its sign class, times or image count;
     repeated rows are copies and collapse to one.
     """
-    return (
-        raw_stops.select(F.col("stop_id").alias("sign_id"), "geom")
-        .groupBy("sign_id")
-        .agg(F.min("geom").alias("geom"))
-    )
+    return _one_point_per_id(raw_stops, "stop_id", "sign_id")
 
 
 class Inputs:
