@@ -49,6 +49,11 @@ def _stops(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).stops()
 
 
+def scan_stops_rows(spark: SparkSession, base_dir: str) -> list:
+    """The distinct stops as rows on the driver, for small checks only."""
+    return _stops(spark, base_dir).collect()
+
+
 def _roads(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.filter_roads(_links(spark, base_dir))
 
