@@ -124,7 +124,7 @@ def _brute_force_pairs(stops, links, radius):
             ux, uy = (ax - sx) * kx, (ay - sy) * ky
             vx, vy = (bx - ax) * kx, (by - ay) * ky
             vv = vx * vx + vy * vy
-            t = np.clip(-(ux * vx + uy * vy) / vv, 0, 1) if vv > 0 else np.zeros(len(stops))
+            t = np.clip(np.divide(-(ux * vx + uy * vy), vv, out=np.zeros(len(stops)), where=vv > 0), 0, 1)
             best = np.minimum(best, np.hypot(ux + t * vx, uy + t * vy))
         for i in np.nonzero(best <= radius + 0.01)[0]:
             out[(stops[i][0], link_id)] = best[i]
