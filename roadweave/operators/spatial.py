@@ -127,14 +127,35 @@ def points_near_lines(
     ``points`` needs ``point_id, geom``; ``lines`` needs ``line_id, geometry``.
     The distance is to the nearest point of the whole line, judged unrounded.
     """
+    return points_near_cells(points, line_cells(lines, cell_deg, line_id), radius_m, cell_deg, point_id, line_id)
+
+
+def line_cells(lines: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, line_id: str = "link_id") -> DataFrame:
+    """The grid side of the join: ``line_id, seg, ax, ay, bx, by, cx, cy``.
+
+    Lines that are searched many times (a stream of points against a fixed
+    network) can store this once and pass it to :func:`points_near_cells`.
+    """
+    return segment_cells(line_segments(lines.select(line_id, "geometry"), line_id), cell_deg)
+
+
+def points_near_cells(
+    points: DataFrame,
+    cells: DataFrame,
+    radius_m: float,
+    cell_deg: float = DEFAULT_CELL_DEG,
+    point_id: str = "sign_id",
+    line_id: str = "link_id",
+) -> DataFrame:
+    """:func:`points_near_lines` against segment cells from :func:`line_cells`
+    (built with the same ``cell_deg``)."""
     p = point_cells(
         points.select(point_id, F.col("geom.lon").alias("px"), F.col("geom.lat").alias("py"),
                       F.col("geom")),
         radius_m,
         cell_deg,
     ).drop("geom")
-    s = segment_cells(line_segments(lines.select(line_id, "geometry"), line_id), cell_deg)
-    cand = p.join(s, ["cx", "cy"], "inner")
+    cand = p.join(cells, ["cx", "cy"], "inner")
     measured = geo.with_segment_projection(cand, "px", "py", "ax", "ay", "bx", "by", scaled=True)
     within = measured.filter(F.col("_d") <= F.lit(float(radius_m)))
     return within.groupBy(point_id, line_id).agg(F.min("_d").alias("distance_m"))
