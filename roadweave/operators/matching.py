@@ -204,3 +204,30 @@ def unmatched_stops(stops: DataFrame, connection: DataFrame) -> DataFrame:
     return stops.select("sign_id").join(connection.select("sign_id"), "sign_id", "left_anti").select(
         F.col("sign_id").alias("id")
     )
+
+
+def validate_stops(raw_stops: DataFrame) -> DataFrame:
+    """Bus-stop detections whose rows are suspect, one row per (stop, issue).
+
+    Issues: ``seen_backwards`` (last seen before first seen), ``repeated_rows``
+    (the id appears in more than one row), ``no_images`` (seen in fewer than
+    one image) and ``raw_sign_class`` (the class text differs from its trimmed
+    lower-case form).  ``rows`` counts the id's rows.  One combinable
+    aggregate by stop id, so repeated rows cost one partial row per task.
+    """
+    per_stop = raw_stops.groupBy("stop_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max((F.col("last_seen_at") < F.col("first_seen_at")).cast("int")).alias("_backwards"),
+        F.min("image_count").alias("_min_images"),
+        F.max((F.col("object_value") != F.lower(F.trim("object_value"))).cast("int")).alias("_unclean"),
+    )
+    issues = F.filter(
+        F.array(
+            F.when(F.col("_backwards") == 1, F.lit("seen_backwards")),
+            F.when(F.col("rows") > 1, F.lit("repeated_rows")),
+            F.when(F.col("_min_images") < 1, F.lit("no_images")),
+            F.when(F.col("_unclean") == 1, F.lit("raw_sign_class")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return per_stop.select("stop_id", F.explode(issues).alias("issue"), "rows")

@@ -174,6 +174,12 @@ def unmatched_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.unmatched_stops(_stops(spark, base_dir), out["connection"])
 
 
+def validate_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detections with suspect rows, with the reason, stored as a quarantine table."""
+    issues = M.validate_stops(Inputs(spark, base_dir).raw_stops())
+    return replace_table(issues, f"{stage_root(spark, base_dir, COMPAT)}/quarantine/stop_issues")
+
+
 # --- reviews -----------------------------------------------------------------
 
 
