@@ -33,14 +33,14 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    mins = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint()
     moved = pairs.join(mins, pairs.a == mins.u).select(F.col("b").alias("x"), F.col("m").alias("y"))
     return _normalized(moved, "x", "y")
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    mins = pairs.groupBy("b").agg(F.min("a").alias("m"))
+    mins = pairs.groupBy("b").agg(F.min("a").alias("m")).checkpoint()
     moved = pairs.join(mins, "b").select(F.col("a").alias("x"), F.col("m").alias("y")).unionByName(
         mins.select(F.col("b").alias("x"), F.col("m").alias("y"))
     )

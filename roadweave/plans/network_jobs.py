@@ -286,8 +286,8 @@ def network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     ignored) and ``size`` the number of nodes in that part.
     """
     links = _build(spark, base_dir, COMPAT)["links"]
-    labels = graph.connected_components(links.select(F.col("ref_node_id").alias("src"), F.col("non_ref_node_id").alias("dst")))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labels = graph.connected_components(links.select(F.col("ref_node_id").alias("src"), F.col("non_ref_node_id").alias("dst"))).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()  # apart, so that a join can split the main part
     return labels.join(sizes, "component").select("node_id", "component", "size")
 
 
