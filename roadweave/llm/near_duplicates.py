@@ -7,13 +7,14 @@ that is still empty.  So every bin has a value, and two sketches agree in a bin
 their sets are similar, with less spread than independent hashes give.
 
 Runs of bins form bands.  Documents that agree in a band are candidates, and candidates
-are compared by their full sets.  Three things keep large groups cheap:
+are compared by their full sets.  Four things keep large groups cheap:
 
 * Documents with equal sets count as one from the start.
 * Within a band, every document is first compared to one other only, the smallest.  That
   mostly connects a group with as many comparisons as it has documents.
-* Only documents of a band that are still in different groups are then compared with each
-  other, first by their sketches and in blocks, then by their full sets.
+* Documents of a band that are still in another group are compared by their sketches, in
+  blocks, and the full sets of each and its best match are compared.
+* Only what is then still apart is compared by the full sets of all likely pairs.
 
 A linked pair shares no band with a probability of 3e-7 at the threshold, and of less above.
 
@@ -136,7 +137,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def _likely(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely(least: float, best_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a band from different groups whose sketches agree well enough."""
     for rows in _groups(batches):
         node, group, asks = (np.asarray(rows.column(c)) for c in ("node", "component", "asks"))
@@ -144,12 +145,31 @@ def _likely(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         members = np.flatnonzero(~asks)
         for i in np.flatnonzero(asks).tolist():
             other = members[(group[members] != group[i])]
-            close = other[(sketch[other] == sketch[i]).mean(1) >= least]
+            agree = (sketch[other] == sketch[i]).mean(1)
+            close = other[agree >= least]
+            if best_only and len(close):
+                close = other[[agree.argmax()]]
             if len(close):
                 a, b = np.minimum(node[close], node[i]), np.maximum(node[close], node[i])
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _further_pairs(members: DataFrame, found: DataFrame, short: DataFrame, best_only: bool) -> DataFrame:
+    """Likely pairs (a, b) in bands that hold more than the group of their smallest document."""
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    heads = found.select(F.col("node").alias("least"), F.col("component").alias("head"))
+    placed = placed.join(heads, "least", "left").withColumn("asks", F.col("component") != F.coalesce("head", "least"))
+    placed = stored(placed.select("band", "node", "component", "size", "asks"), "near-placed")
+    open_ = placed.filter("asks").select("band").distinct()
+    rows = placed.join(stored(open_, "near-open"), "band").join(short, "node")
+    parts = F.ceil(F.col("size") / MEMBERS).cast("int")
+    resting = rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("asks", F.lit(False))
+    asking = rows.filter("asks").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    columns = ["band", "part", "node", "component", "asks", "sketch"]
+    dealt = resting.select(columns).unionByName(asking.select(columns)).repartition("band", "part").sortWithinPartitions("band", "part")
+    return dealt.mapInArrow(partial(_likely, LEAST_AGREEING, best_only), "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Set size, group and whether to keep each document; groups go by their smallest `doc_id`."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -172,23 +192,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = stored(_confirmed(stars, sets, percent), "near-links")
     found = stored(_components(links), "near-first-groups")
 
-    # what a band holds besides the group of its smallest document
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    heads = found.select(F.col("node").alias("least"), F.col("component").alias("head"))
-    placed = placed.join(heads, "least", "left").withColumn("asks", F.col("component") != F.coalesce("head", "least"))
-    placed = stored(placed.select("band", "node", "component", "size", "asks"), "near-placed")
-    open_ = placed.filter("asks").select("band").distinct()
-    rows = placed.join(stored(open_, "near-open"), "band").join(short, "node")
-    parts = F.ceil(F.col("size") / MEMBERS).cast("int")
-    resting = rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("asks", F.lit(False))
-    asking = rows.filter("asks").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    columns = ["band", "part", "node", "component", "asks", "sketch"]
-    dealt = resting.select(columns).unionByName(asking.select(columns)).repartition("band", "part").sortWithinPartitions("band", "part")
-    likely = dealt.mapInArrow(partial(_likely, LEAST_AGREEING), "a long, b long").distinct()
-    more = stored(_confirmed(likely, sets, percent), "near-more-links")
-    groups = stored(_components(links.unionByName(more)), "near-groups")
+    for best_only in (True, False):
+        likely = _further_pairs(members, found, short, best_only)
+        links = stored(links.unionByName(_confirmed(likely, sets, percent)), "near-more-links")
+        found = stored(_components(links), "near-groups")
 
-    ids = nodes.join(groups, "node", "left").select("set_1", "set_2", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("component"))
+    ids = nodes.join(found, "node", "left").select("set_1", "set_2", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("component"))
     ids = stored(ids, "near-ids")
     same = (measured.set_1 == ids.set_1) & (measured.set_2 == ids.set_2) & (measured.n_shingles == ids["size"]) & (measured.n_shingles > 0) & measured.doc_id.isNotNull()
     component = F.coalesce(ids.component, measured.doc_id)
