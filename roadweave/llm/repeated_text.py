@@ -84,9 +84,19 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+_FOUND = pa.schema([("content", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("sequence", pa.int64()), ("bucket", pa.int32()), ("windows", pa.binary())])
+
+
+def _across(table: pa.Table) -> pa.Table:
+    """Windows of a bucket that several parts of a sequence hold."""
+    entries = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(3, -1) for x in table.column("windows")], axis=1)
+    _, same, times = np.unique(entries[0], return_inverse=True, return_counts=True)
+    _, content, place = entries[:, times[same] > 1]
+    return pa.table({"content": content, "first": place.astype(np.int32), "last": place.astype(np.int32)})
+
+
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of each segment as ranges; for split sequences also hashes of the others."""
-    schema = pa.schema([("content", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("window", pa.int64())])
+    """Repeated windows of each segment as ranges; for split sequences also packed hashes of all windows."""
 
     def search(rows: list[dict]) -> pa.RecordBatch:
         size = np.array([len(r["bytes"]) for r in rows])
@@ -102,16 +112,16 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.append(first[1:], len(new)) - 1
         runs = marked[first]
         first, last = first[runs], last[runs]
-        parts = [pa.array(content[owner[first]]), pa.array(place[first], pa.int32()), pa.array(place[last], pa.int32()), pa.nulls(len(first), pa.int64())]
-        split = np.flatnonzero(np.array([r["parts"] > 1 for r in rows])[owner])
-        if len(split):
-            window = Hasher(data).slices(owned[split], owned[split] + LENGTH)
-            # one row for each different window of the part
-            window, one = np.unique(window, return_index=True)
-            split = split[one]
-            more = [pa.array(content[owner[split]]), pa.array(place[split], pa.int32()), pa.array(place[split], pa.int32()), pa.array(window.view(np.int64))]
-            parts = [pa.concat_arrays(x) for x in zip(parts, more)]
-        return pa.RecordBatch.from_arrays(parts, schema=schema)
+        out = [{"content": c, "first": a, "last": b} for c, a, b in zip(content[owner[first]].tolist(), place[first].tolist(), place[last].tolist())]
+        for sequence in {r["sequence"] for r in rows if r["parts"] > 1}:
+            own = np.flatnonzero(np.array([r["sequence"] == sequence for r in rows])[owner])
+            buckets = next(r["parts"] for r in rows if r["sequence"] == sequence)
+            # one entry for each different window of the part
+            window, one = np.unique(Hasher(data).slices(owned[own], owned[own] + LENGTH), return_index=True)
+            entries = np.stack([window.view(np.int64), content[owner[own[one]]], place[own[one]]])
+            bucket = window % np.uint64(buckets)
+            out += [{"sequence": sequence, "bucket": k, "windows": entries[:, bucket == k].tobytes()} for k in range(buckets)]
+        return pa.RecordBatch.from_pylist(out, _FOUND)
 
     held: list[dict] = []
     size, last = 0, None
@@ -141,10 +151,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     wanted = compared.groupBy("key").agg(F.collect_list(F.struct("sequence", "part", "parts", "content", "weight", "start", "windows")).alias("wanted"))
     bytes_ = docs.join(wanted, "key").select("text", "wanted").mapInArrow(_fetched, "sequence long, part int, parts int, content long, weight long, bytes binary")
     dealt = bytes_.repartition("sequence", "part").sortWithinPartitions("sequence", "part")
-    found = stored(dealt.mapInArrow(_found, "content long, first int, last int, window long"), "text-found")
+    found = stored(dealt.mapInArrow(_found, "content long, first int, last int, sequence long, bucket int, windows binary"), "text-found")
 
-    across = found.filter("window IS NOT NULL").groupBy("window").agg(F.count("*").alias("parts")).filter("parts > 1").select("window")
-    ranges = found.filter("window IS NULL").drop("window").unionByName(found.join(across, "window").drop("window"))
+    across = found.filter("bucket IS NOT NULL").groupBy("sequence", "bucket").applyInArrow(_across, "content long, first int, last int")
+    ranges = found.filter("bucket IS NULL").select("content", "first", "last").unionByName(across)
     copies = different.join(counts.filter("contents = 1"), "sequence").select("content", F.lit(0).alias("first"), (F.col("sample.windows") - 1).cast("int").alias("last"))
     ranges = stored(ranges.unionByName(copies).distinct(), "text-ranges")
     placed = shared.join(ranges, "content").select("key", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + LENGTH).alias("end"))

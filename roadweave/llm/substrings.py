@@ -31,8 +31,12 @@ def sorted_positions(text: np.ndarray, depth: int) -> np.ndarray:
         rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1])).astype(np.uint64)
         if reach >= depth or int(rank[order[-1]]) == n - 1:
             return order
-        key = rank * np.uint64(n) + np.roll(rank, -(reach % n))
-        reach *= 2
+        # as many ranks as fit into a key
+        times = 3 if n <= 1 << 21 else 2
+        key = rank
+        for k in range(1, times):
+            key = key * np.uint64(n) + np.roll(rank, -(k * reach % n))
+        reach *= times
 
 
 class Wavelets:
