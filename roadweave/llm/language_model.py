@@ -47,7 +47,7 @@ PRIOR = 2000.0
 #: Words with a larger share of the tokens are split; at most the inverse can be.
 SPLIT_SHARE = 1 / 1000
 #: Tokens per task of the shuffle, and most tokens in a block of texts.
-TASK_TOKENS, BLOCK_TOKENS = 3_000_000, 1_500_000
+TASK_TOKENS, BLOCK_TOKENS = 2_000_000, 1_000_000
 CONTEXT_BITS = np.uint64(40)
 
 
