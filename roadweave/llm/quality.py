@@ -9,6 +9,8 @@ Copies of one document share all their lines, but their lines are no boilerplate
 Documents are therefore told apart by an anchor, the smallest hash among their
 three-word sequences, which copies and near copies mostly have in common.  A line is
 above the limit only if the documents that hold it also have mostly different anchors.
+The smallest hash can lie in the shared line itself, so a line that makes up much of its
+documents may be taken for a copy's and stay.
 
 Null texts count as empty and are rejected for want of words; a null host is a host of
 its own.  Repeated rows are separate documents with one anchor.  An empty table gives an
