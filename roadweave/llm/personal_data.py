@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadweave.llm.stored import stored
 from roadweave.llm.tagger import Tagger
 from roadweave.llm.words import blocks, text_bytes
 
@@ -158,7 +159,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_tagger(docs: DataFrame, windows: int = SAMPLE_WINDOWS) -> Tagger | None:
     """Train on windows drawn from all documents; None if no text has a digit or an @."""
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sample = rows.mapInArrow(_examples, "draw double, codes binary, tags binary").orderBy("draw", "codes").limit(windows).collect()
+    examples = stored(rows.mapInArrow(_examples, "draw double, codes binary, tags binary"), "tagger-windows")
+    # the draw is even, so about twice the windows asked for pass, whatever the corpus holds
+    share = 2 * windows / max(1, examples.count())
+    sample = examples.filter(F.col("draw") < share).orderBy("draw", "codes").limit(windows).collect()
     if not sample:
         return None
     both = [np.frombuffer(b"".join(r[k] for r in sample), np.uint8).reshape(-1, WINDOW).astype(np.int64) for k in ("codes", "tags")]
