@@ -7,14 +7,14 @@ that is still empty.  So every bin has a value, and two sketches agree in a bin
 their sets are similar, with less spread than independent hashes give.
 
 Runs of bins form bands.  Documents that agree in a band are candidates, and candidates
-are compared by their full sets.  Four things keep large groups cheap:
+are compared by their full sets.  Three things keep large groups cheap:
 
 * Documents with equal sets count as one from the start.
 * Within a band, every document is first compared to one other only, the smallest.  That
   mostly connects a group with as many comparisons as it has documents.
-* Documents of a band that are still in another group are compared by their sketches, in
-  blocks, and the full sets of each and its best match are compared.
-* Only what is then still apart is compared by the full sets of all likely pairs.
+* Only documents of a band that are then still in another group are compared to all others
+  of the band.  This is done in blocks by the full sets, and gives one link for each group
+  that a document reaches, never a row for each pair.
 
 A linked pair shares no band with a probability of 3e-7 at the threshold, and of less above.
 
@@ -42,8 +42,8 @@ BINS = BANDS * BAND_BINS
 PERCENT = 85
 #: Sketches of linked sets agree in fewer bins than this with a probability below 1e-5.
 LEAST_AGREEING = 0.71
-#: Members of a band that are compared in one task.
-MEMBERS = 4000
+#: Most shingles, on average, of each of two blocks of a band that are compared at once.
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(column: pa.Array, words: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -120,54 +120,73 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put neighbouring rows with the same band and part together again."""
+def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Put neighbouring rows with the same keys together again."""
     held: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        band, part = (np.asarray(batch.column(c)) for c in ("band", "part"))
-        edges = np.flatnonzero((band[1:] != band[:-1]) | (part[1:] != part[:-1])) + 1
-        for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(band)]):
-            if held and (a or held[-1].column("band")[0] != batch.column("band")[0] or held[-1].column("part")[0] != batch.column("part")[0]):
+        rows = np.stack([np.asarray(batch.column(k)) for k in keys], axis=1)
+        edges = np.flatnonzero((rows[1:] != rows[:-1]).any(1)) + 1
+        for begin, end in zip([0, *edges.tolist()], [*edges.tolist(), len(rows)]):
+            group = tuple(rows[begin])
+            if held and group != last:
                 yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 held = []
-            held.append(batch.slice(a, b - a))
+            held.append(batch.slice(begin, end - begin))
+            last = group
     if held:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def _likely(least: float, best_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a band from different groups whose sketches agree well enough."""
-    for rows in _groups(batches):
-        node, group, asks = (np.asarray(rows.column(c)) for c in ("node", "component", "asks"))
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
-        members = np.flatnonzero(~asks)
-        for i in np.flatnonzero(asks).tolist():
-            other = members[(group[members] != group[i])]
-            agree = (sketch[other] == sketch[i]).mean(1)
-            close = other[agree >= least]
-            if best_only and len(close):
-                close = other[[agree.argmax()]]
-            if len(close):
-                a, b = np.minimum(node[close], node[i]), np.maximum(node[close], node[i])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-
-def _further_pairs(members: DataFrame, found: DataFrame, short: DataFrame, best_only: bool) -> DataFrame:
-    """Likely pairs (a, b) in bands that hold more than the group of their smallest document."""
+def _links_of_blocks(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from the asking documents of a block to other groups, one for each group reached."""
+    for rows in _groups(batches, ("band", "part", "asked")):
+        node, component = (np.asarray(rows.column(c)) for c in ("node", "component"))
+        members = rows.column("members")
+        at = np.asarray(members.offsets).astype(np.int64)
+        at, size = at - at[0], np.diff(at)
+        values, ids = np.unique(np.asarray(members.flatten()), return_inverse=True)
+        there = int(np.count_nonzero(~np.asarray(rows.column("asks").cast(pa.int8())).astype(bool)))
+        if not there:
+            continue
+        others, own = ids[: at[there]], np.zeros(len(values), bool)
+        a, b = [], []
+        for i in range(there, len(node)):
+            mine = ids[at[i] : at[i + 1]]
+            own[mine] = True
+            common = np.add.reduceat(own[others], at[:there], dtype=np.int64)
+            own[mine] = False
+            near = np.flatnonzero((common * 100 >= (size[:there] + size[i] - common) * percent) & (component[:there] != component[i]))
+            near = near[np.unique(component[near], return_index=True)[1]]
+            a.append(np.minimum(node[near], node[i]))
+            b.append(np.maximum(node[near], node[i]))
+        if a:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+
+def _links_between_groups(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) in bands that hold more than the group of their smallest document.
+
+    Documents outside that group ask all others of the band.  Both sides are dealt into
+    blocks with a bounded number of shingles, and each pair of blocks is one piece of work.
+    """
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = found.select(F.col("node").alias("least"), F.col("component").alias("head"))
     placed = placed.join(heads, "least", "left").withColumn("asks", F.col("component") != F.coalesce("head", "least"))
-    placed = stored(placed.select("band", "node", "component", "size", "asks"), "near-placed")
-    open_ = placed.filter("asks").select("band").distinct()
-    rows = placed.join(stored(open_, "near-open"), "band").join(short, "node")
-    parts = F.ceil(F.col("size") / MEMBERS).cast("int")
-    resting = rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("asks", F.lit(False))
-    asking = rows.filter("asks").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    columns = ["band", "part", "node", "component", "asks", "sketch"]
-    dealt = resting.select(columns).unionByName(asking.select(columns)).repartition("band", "part").sortWithinPartitions("band", "part")
-    return dealt.mapInArrow(partial(_likely, LEAST_AGREEING, best_only), "a long, b long").distinct()
+    placed = stored(placed.select("band", "node", "component", "n_shingles", "asks"), "near-placed")
+    blocks_of = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    asking = F.sum(F.when(F.col("asks"), F.col("n_shingles")))
+    open_ = placed.groupBy("band").agg(blocks_of(F.sum("n_shingles")).alias("parts"), blocks_of(asking).alias("askers")).filter("askers > 0")
+    rows = placed.join(stored(open_, "near-open"), "band").join(sets, "node")
+    drawn = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    resting = rows.withColumn("part", drawn("parts")).withColumn("asked", each("askers")).withColumn("asks", F.lit(False))
+    asks = rows.filter("asks").withColumn("asked", drawn("askers")).withColumn("part", each("parts"))
+    columns = ["band", "part", "asked", "asks", "node", "component", "members"]
+    dealt = resting.select(columns).unionByName(asks.select(columns)).repartition("band", "part", "asked").sortWithinPartitions("band", "part", "asked", "asks")
+    return dealt.mapInArrow(partial(_links_of_blocks, percent), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -179,8 +198,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     nodes = filled.groupBy("set_1", "set_2", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     nodes = stored(nodes, "near-nodes")
 
-    bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("size")).filter("size > 1")
+    bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("size")).filter("size > 1").drop("size")
     members = stored(bands.join(stored(shared, "near-bands"), "band"), "near-members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(texts.join(wanted, "doc_id").mapInArrow(_full_sets, "node long, members array<long>"), "near-sets")
@@ -192,10 +211,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = stored(_confirmed(stars, sets, percent), "near-links")
     found = stored(_components(links), "near-first-groups")
 
-    for best_only in (True, False):
-        likely = _further_pairs(members, found, short, best_only)
-        links = stored(links.unionByName(_confirmed(likely, sets, percent)), "near-more-links")
-        found = stored(_components(links), "near-groups")
+    more = stored(_links_between_groups(members, found, sets, percent), "near-more-links")
+    found = stored(_components(links.unionByName(more)), "near-groups")
 
     ids = nodes.join(found, "node", "left").select("set_1", "set_2", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("component"))
     ids = stored(ids, "near-ids")
