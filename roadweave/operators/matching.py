@@ -183,14 +183,15 @@ def choose_nearest(candidates: DataFrame, mode: str) -> DataFrame:
     )
 
 
-def stop_connections(matches: DataFrame, stops: DataFrame, links: DataFrame, mode: str = COMPAT) -> DataFrame:
+def stop_connections(matches: DataFrame, stops: DataFrame, mode: str = COMPAT) -> DataFrame:
     """The connection table: a two-point line from each matched stop to its link.
 
     ``compat`` picks the foot nearest in plain degrees; ``corrected`` the foot
     nearest on the ground.  Either way the first such point along the line wins
-    a tie.  ``length_cm`` is the match's stored distance.
+    a tie.  ``length_cm`` is the match's stored distance.  ``matches`` carry the
+    geometry of their links.
     """
-    feet = spatial.nearest_points(matches, stops, links, scaled=(mode == CORRECTED))
+    feet = spatial.nearest_points(matches, stops, scaled=(mode == CORRECTED))
     return matches.select("link_id", "sign_id", "dist_cm").join(feet, ["sign_id", "link_id"]).select(
         "link_id",
         "sign_id",

@@ -34,19 +34,19 @@ DEFAULT_CELL_DEG = 0.001
 _BOX_MARGIN_DEG = 1e-7
 
 
-def line_segments(lines: DataFrame, id_col: str = "link_id", geometry: str = "geometry") -> DataFrame:
-    """One row per segment: ``id_col, seg, ax, ay, bx, by`` (plain doubles).
+def line_segments(lines: DataFrame, *ids: str, geometry: str = "geometry") -> DataFrame:
+    """One row per segment: ``ids``, then ``seg, ax, ay, bx, by`` (plain doubles).
 
     A one-point line gives one degenerate segment so that it can still match.
     """
     g = F.col(geometry)
     n = F.size(g)
     idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).when(n == 1, F.array(F.lit(0)))
-    exploded = lines.select(id_col, g.alias("_g"), F.explode(idx).alias("seg"))
+    exploded = lines.select(*ids, g.alias("_g"), F.explode(idx).alias("seg"))
     a = F.col("_g")[F.col("seg")]
     b = F.coalesce(F.get(F.col("_g"), F.col("seg") + 1), a)
     return exploded.select(
-        id_col,
+        *ids,
         "seg",
         a.lon.alias("ax"),
         a.lat.alias("ay"),
@@ -164,25 +164,25 @@ def points_near_cells(
 def nearest_points(
     pairs: DataFrame,
     points: DataFrame,
-    lines: DataFrame,
     scaled: bool,
     point_id: str = "sign_id",
     line_id: str = "link_id",
 ) -> DataFrame:
     """For each (point, line) pair, the point of the line nearest the point.
 
+    ``pairs`` carry the line as ``geometry``.
+
     Returns ``point_id, line_id, px, py, fx, fy, d``: ``d`` in metres when
     ``scaled``, else in plain degrees (the foot is then the nearest point in
     unscaled longitude/latitude).  On a tie the first such point along the line
     wins.  Work is one row per segment of each paired line, then one combinable
     ``min`` per pair.
     """
-    keyed = pairs.select(point_id, line_id)
-    segs = line_segments(lines.select(line_id, "geometry"), line_id)
-    located = keyed.join(
+    located = pairs.select(point_id, line_id, "geometry").join(
         points.select(point_id, F.col("geom.lon").alias("px"), F.col("geom.lat").alias("py")), point_id
-    ).join(segs, line_id)
-    measured = geo.with_segment_projection(located, "px", "py", "ax", "ay", "bx", "by", scaled=scaled)
+    )
+    segs = line_segments(located, point_id, line_id, "px", "py")
+    measured = geo.with_segment_projection(segs, "px", "py", "ax", "ay", "bx", "by", scaled=scaled)
     best = measured.groupBy(point_id, line_id).agg(
         F.min(F.struct("_d", "seg", "_fx", "_fy", "px", "py")).alias("_b")
     )

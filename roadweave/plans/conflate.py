@@ -21,9 +21,6 @@ from roadweave.operators import matching as M
 from roadweave.operators import spatial
 from roadweave.sources.stage import replace_table
 
-# The original script's expected sanity counts for its own city extract.
-REFERENCE_EXPECTED = {"unmatched_stops": 2, "links": 19095, "new_nodes": 14144}
-
 
 @dataclass
 class Network:
@@ -140,15 +137,17 @@ def conflate(
     """Run the whole conflation and return every stage table plus ``checks``.
 
     With ``stage_dir`` each stage is written there (end_nodes, new_nodes,
-    links, bus_stop_link, connection) and read back by the next.
+    links, bus_stop_link, connection, checks) and read back by the next.
     """
     built = build_links(ways, nodes, mode, stage_dir)
     links = built["links"]
     matches = match_stops(links, stops, mode, radius_m, cell_deg)
     if stage_dir is not None:
         matches = replace_table(matches, f"{stage_dir}/bus_stop_link")
-    connection = M.stop_connections(matches, stops, links, mode).select(*schemas.CONNECTION_COLUMNS)
+    connection = M.stop_connections(matches, stops, mode).select(*schemas.CONNECTION_COLUMNS)
     if stage_dir is not None:
         connection = replace_table(connection, f"{stage_dir}/connection")
     checks = network_checks(stops, connection, links, built["new_nodes"], expected)
+    if stage_dir is not None:
+        checks = replace_table(checks, f"{stage_dir}/checks")
     return {**built, "bus_stop_link": matches, "connection": connection, "checks": checks}

@@ -2,7 +2,7 @@
 
 Each job takes a session and the input folder and returns a lazy DataFrame.
 The pipeline jobs (``match_stops``, ``conflate`` and their corrected forms)
-store every stage table under :func:`roadweave.session.stage_root`.
+store every stage table in a new folder under :func:`roadweave.session.run_root`.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from roadweave.functions import geo
 from roadweave.operators import matching as M
 from roadweave.operators import spatial
 from roadweave.plans import conflate as C
-from roadweave.session import stage_root
+from roadweave.session import run_root
 from roadweave.sources.stage import replace_table
 from roadweave.sources.tables import Inputs
 
@@ -30,7 +30,7 @@ TWIN_CELL_DEG = 0.0001
 
 
 def _links(spark: SparkSession, base_dir: str, mode: str = COMPAT) -> DataFrame:
-    """The links of ``mode``, built and stored once, then read back.
+    """The links of ``mode``, built and stored, then read back.
 
     Matching reads the links several times (roads, node degrees, the cell
     join, geometry); reading the stored table keeps each plan short and
@@ -42,18 +42,13 @@ def _links(spark: SparkSession, base_dir: str, mode: str = COMPAT) -> DataFrame:
 def stored_network(spark: SparkSession, base_dir: str, mode: str = COMPAT) -> dict[str, DataFrame]:
     """Build the network of ``mode`` and store end_nodes, new_nodes and links."""
     src = Inputs(spark, base_dir)
-    return C.build_links(src.ways(), src.nodes(), mode, stage_root(spark, base_dir, mode))
+    return C.build_links(src.ways(), src.nodes(), mode, run_root(spark, base_dir, mode))
 
 
 def _stops(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).stops()
 
 
-def scan_stops_rows(spark: SparkSession, base_dir: str) -> list:
-    """The distinct stops as rows on the driver, for small checks only."""
-    return _stops(spark, base_dir).collect()
-
-
 def _roads(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.filter_roads(_links(spark, base_dir))
 
@@ -124,7 +119,7 @@ def nearest_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _match(spark: SparkSession, base_dir: str, mode: str, links: DataFrame | None = None) -> DataFrame:
-    stage = stage_root(spark, base_dir, mode)
+    stage = run_root(spark, base_dir, mode)
     if links is None:
         links = _links(spark, base_dir, mode)
     matches = C.match_stops(links, _stops(spark, base_dir), mode)
@@ -141,43 +136,49 @@ def match_stops_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     return _match(spark, base_dir, CORRECTED)
 
 
-def _conflate(spark: SparkSession, base_dir: str, mode: str) -> dict[str, DataFrame]:
+def conflate_tables(
+    spark: SparkSession, base_dir: str, mode: str = COMPAT, expected: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
+    """Run the whole conflation over the input tables in ``base_dir``.
+
+    Returns every stored table by name: ``end_nodes``, ``new_nodes``, ``links``,
+    ``bus_stop_link``, ``connection`` and ``checks``, the sanity counts against the
+    ``expected`` values, if any.
+    """
     src = Inputs(spark, base_dir)
-    return C.conflate(src.ways(), src.nodes(), src.stops(), mode, stage_root(spark, base_dir, mode))
+    return C.conflate(src.ways(), src.nodes(), src.stops(), mode, run_root(spark, base_dir, mode), expected)
 
 
 def stop_connections(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored connection table: each match's connector from stop to link."""
-    return _conflate(spark, base_dir, COMPAT)["connection"]
+    return conflate_tables(spark, base_dir, COMPAT)["connection"]
 
 
 def conflate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole conflation as the original script runs it; returns connection."""
-    return _conflate(spark, base_dir, COMPAT)["connection"]
+    return conflate_tables(spark, base_dir, COMPAT)["connection"]
 
 
 def conflate_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole conflation in corrected form; returns connection."""
-    return _conflate(spark, base_dir, CORRECTED)["connection"]
+    return conflate_tables(spark, base_dir, CORRECTED)["connection"]
 
 
 def network_checks(spark: SparkSession, base_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
     """The three sanity counts of the conflation, against caller-given values."""
-    src = Inputs(spark, base_dir)
-    out = C.conflate(src.ways(), src.nodes(), src.stops(), COMPAT, stage_root(spark, base_dir, COMPAT), expected)
-    return out["checks"]
+    return conflate_tables(spark, base_dir, COMPAT, expected)["checks"]
 
 
 def unmatched_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stops that got no connection."""
-    out = _conflate(spark, base_dir, COMPAT)
+    out = conflate_tables(spark, base_dir, COMPAT)
     return M.unmatched_stops(_stops(spark, base_dir), out["connection"])
 
 
 def validate_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detections with suspect rows, with the reason, stored as a quarantine table."""
     issues = M.validate_stops(Inputs(spark, base_dir).raw_stops())
-    return replace_table(issues, f"{stage_root(spark, base_dir, COMPAT)}/quarantine/stop_issues")
+    return replace_table(issues, f"{run_root(spark, base_dir, COMPAT)}/quarantine/stop_issues")
 
 
 # --- reviews -----------------------------------------------------------------

@@ -3,8 +3,8 @@
 Every job takes a session and the folder holding the input tables
 (``osm_way``, ``osm_node``, ``bus_stop``, ``layer_file`` as Parquet) and
 returns a lazy DataFrame.  Jobs that store a stage table write it under
-:func:`roadweave.session.stage_root` for that folder and mode, so a rerun
-replaces it.
+:func:`roadweave.session.run_root`, in a new folder for each run, so no run
+replaces tables that an earlier result still reads.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from roadweave.operators import graph
 from roadweave.operators import links as L
 from roadweave.operators import topology
 from roadweave.plans import conflate as C
-from roadweave.session import stage_root
+from roadweave.session import run_root
 from roadweave.sources.stage import replace_table
 from roadweave.sources.tables import Inputs
 
@@ -27,7 +27,7 @@ def _inputs(spark: SparkSession, base_dir: str) -> Inputs:
 
 
 def _stages(spark: SparkSession, base_dir: str, mode: str) -> str:
-    return stage_root(spark, base_dir, mode)
+    return run_root(spark, base_dir, mode)
 
 
 def _flagged(spark: SparkSession, base_dir: str, mode: str = COMPAT) -> DataFrame:

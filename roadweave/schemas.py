@@ -85,6 +85,34 @@ LAYER_PROPERTIES = T.StructType(
     ]
 )
 
+# Properties each layer is written with, in the order of its files.
+LAYERS = {
+    "roads": T.StructType(
+        [
+            T.StructField("link_id", T.LongType()),
+            T.StructField("length_cm", T.DoubleType()),
+            T.StructField("way_id", T.LongType()),
+            T.StructField("ref_node_id", T.LongType()),
+            T.StructField("non_ref_node_id", T.LongType()),
+            *[T.StructField(t, T.StringType()) for t in TAGS],
+        ]
+    ),
+    "bus_stop_link": T.StructType(
+        [
+            T.StructField("dist_cm", T.IntegerType()),
+            T.StructField("link_id", T.LongType()),
+            T.StructField("sign_id", T.LongType()),
+        ]
+    ),
+    "connection": T.StructType(
+        [
+            T.StructField("link_id", T.LongType()),
+            T.StructField("sign_id", T.LongType()),
+            T.StructField("length_cm", T.IntegerType()),
+        ]
+    ),
+}
+
 LAYER_FEATURE = T.StructType(
     [
         T.StructField("file_id", T.LongType()),

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,13 +54,17 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
 
-    Only when that is unset does it name one inside the warehouse folder.  In
-    either case it makes sure the context has a checkpoint directory, so that
-    ``DataFrame.checkpoint`` works, without replacing one already set.
+    When that is unset, the context's own checkpoint folder counts.  With neither,
+    a local session gets a folder inside the warehouse folder, and a session on a
+    cluster gets an error, as machines would each write to their own disk.  The
+    context then has a checkpoint directory, so that ``DataFrame.checkpoint`` works;
+    one already set is not replaced.
     """
     sc = spark.sparkContext
-    named = _conf(spark, "spark.checkpoint.dir")
+    named = _conf(spark, "spark.checkpoint.dir") or sc.getCheckpointDir()
     if not named:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         named = warehouse_root(spark).rstrip("/") + "/roadweave-checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(named)
@@ -79,3 +85,12 @@ def stage_root(spark: SparkSession, *parts: str) -> str:
         digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
         return f"{base.rstrip('/')}/{digest}"
     return base
+
+
+def run_root(spark: SparkSession, *parts: str) -> str:
+    """A new folder under :func:`stage_root` for the stage tables of one run.
+
+    Frames that a run returns read its own tables, so later or parallel runs over
+    the same inputs don't replace what they read.
+    """
+    return f"{stage_root(spark, *parts)}/run-{uuid.uuid4().hex[:12]}"

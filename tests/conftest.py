@@ -21,6 +21,8 @@ def spark():
         "local[*]",
         shuffle_partitions=8,
         **{
+            # Room for a layer file of 150 MB, which is held as a whole.
+            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         },

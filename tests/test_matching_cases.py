@@ -10,6 +10,7 @@ from roadweave.functions.geo import WGS84_A, WGS84_E2
 from roadweave.operators import matching as M
 from roadweave.plans import conflate as C
 from roadweave.plans import matching_jobs
+from roadweave.sources.tables import Inputs
 from tests.cases import KX, KY, metric_point, nodes_df, stops_df, ways_df
 
 
@@ -132,7 +133,7 @@ def _brute_force_pairs(stops, links, radius):
 
 
 def test_grid_join_equals_brute_force(spark, sf001):
-    stops = [(r.sign_id, r.geom.lon, r.geom.lat) for r in matching_jobs.scan_stops_rows(spark, sf001)]
+    stops = [(r.sign_id, r.geom.lon, r.geom.lat) for r in Inputs(spark, sf001).stops().collect()]
     roads = matching_jobs.matchable_links(spark, sf001).collect()
     links = [(r.link_id, [(p.lon, p.lat) for p in r.geometry]) for r in roads]
     expected = _brute_force_pairs(stops, links, M.RADIUS_M)
