@@ -7,10 +7,12 @@ are compared in small groups that hold all their occurrences:
    windows pick equal sequences.  Neighbouring windows mostly pick the same one and form a
    segment, so there are few segments, and most sequences are picked only once.
 2. Segments with equal bytes count as one from here on, with their number as a weight.
-3. Where different segments share a sequence, their texts are put together, and the
-   windows that repeat are found by :mod:`roadweave.llm.substrings`.  Very common sequences
-   are split into parts; windows that are single in their part are compared by a hash
-   across the parts.
+   If there are several, all their windows repeat.
+3. A window reaches at least 184 bytes before or after the sequence it picks.  So different
+   segments are compared only where they share a sequence together with the 184 bytes on
+   that side of it.  Their texts are put together, and the windows that repeat are found by
+   :mod:`roadweave.llm.substrings`.  Very large groups are split into parts; windows that are
+   single in their part are compared by a hash across the parts.
 4. The repeated windows are marked in all segments, and the texts are cut.
 
 Null texts count as empty.  Repeated rows are copies of each other, so a text of 400 bytes
@@ -33,8 +35,10 @@ from roadweave.llm.substrings import repeated_starts
 from roadweave.llm.words import Hasher, blocks, mix, text_bytes
 
 LENGTH, PICKED = 400, 32
-#: Different segments of one sequence in a part, and most bytes sorted together.
-PART_SEGMENTS, SORTED_BYTES = 2500, 2_000_000
+#: A window reaches at least this far before or after the sequence it picks.
+SIDE = (LENGTH - PICKED) // 2
+#: Different segments of one group in a part, and most bytes sorted together.
+PART_SEGMENTS, SORTED_BYTES = 2500, 500_000
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,68 +70,71 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.append(True, (choice[1:] != choice[:-1]) | (text[1:] != text[:-1])))
         size = np.diff(np.append(first, len(start)))
         begin, text = start[first], text[first]
+        end, chosen = begin + size + LENGTH - 1, choice[first]
         # the bytes of a segment and where the sequence lies in them
-        content = mix(hasher.slices(begin, begin + size + LENGTH - 1) + (choice[first] - begin).astype(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [block.column("key").take(pa.array(text)), pa.array(begin - at[text]), pa.array(size), pa.array(picked[choice[first]].view(np.int64)), pa.array(content.view(np.int64))],
-            ["key", "start", "windows", "sequence", "content"],
-        )
+        content = mix(hasher.slices(begin, end) + (chosen - begin).astype(np.uint64))
+        columns = {"start": begin - at[text], "windows": size, "chosen": chosen - begin, "sequence": picked[chosen].view(np.int64), "content": content.view(np.int64)}
+        for side, a, b in ("before", chosen - SIDE, chosen + PICKED), ("after", chosen, chosen + PICKED + SIDE):
+            inside = (a >= begin) & (b <= end)
+            columns[side] = pa.array(hasher.slices(np.where(inside, a, begin), np.where(inside, b, end)).astype(np.uint32).view(np.int32), mask=~inside)
+        yield pa.RecordBatch.from_pydict({"key": block.column("key").take(pa.array(text)), **columns})
 
 
 def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of the wanted segments of each text."""
-    schema = pa.schema([("sequence", pa.int64()), ("part", pa.int32()), ("parts", pa.int32()), ("content", pa.int64()), ("weight", pa.int64()), ("bytes", pa.binary())])
+    schema = pa.schema([("side", pa.int64()), ("part", pa.int32()), ("parts", pa.int32()), ("content", pa.int64()), ("weight", pa.int64()), ("first", pa.int32()), ("bytes", pa.binary())])
     for block in blocks(batches):
         rows = []
         for text, wanted in zip(block.column("text").cast(pa.binary()).to_pylist(), block.column("wanted").to_pylist()):
-            rows += [{**w, "bytes": text[w["start"] : w["start"] + w["windows"] + LENGTH - 1]} for w in wanted]
+            rows += [{**w, "bytes": text[w["start"] + w["first"] : w["start"] + w["last"] + LENGTH]} for w in wanted]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-_FOUND = pa.schema([("content", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("sequence", pa.int64()), ("bucket", pa.int32()), ("windows", pa.binary())])
+_FOUND = pa.schema([("content", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("side", pa.int64()), ("bucket", pa.int32()), ("windows", pa.binary())])
 
 
 def _across(table: pa.Table) -> pa.Table:
-    """Windows of a bucket that several parts of a sequence hold."""
+    """Windows of a bucket that several parts of a group hold, without those of repeated segments."""
     entries = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(3, -1) for x in table.column("windows")], axis=1)
     _, same, times = np.unique(entries[0], return_inverse=True, return_counts=True)
-    _, content, place = entries[:, times[same] > 1]
+    _, content, place = entries[:, (times[same] > 1) & (entries[2] >= 0)]
     return pa.table({"content": content, "first": place.astype(np.int32), "last": place.astype(np.int32)})
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of each segment as ranges; for split sequences also packed hashes of all windows."""
+    """Repeated windows of each single segment as ranges; for split groups also packed hashes of all windows."""
 
     def search(rows: list[dict]) -> pa.RecordBatch:
         size = np.array([len(r["bytes"]) for r in rows])
         data, begin = np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8), np.cumsum(size) - size
-        weight = np.zeros(len(data), np.int64)
         owned = spread(begin, size - LENGTH + 1)
         owner = np.repeat(np.arange(len(rows)), size - LENGTH + 1)
-        weight[owned] = np.array([min(r["weight"], 2) for r in rows])[owner]
-        marked = repeated_starts(data, LENGTH, weight)[owned]
-        content, place = np.array([r["content"] for r in rows]), owned - begin[owner]
+        single = np.array([r["weight"] == 1 for r in rows])[owner]
+        weight = np.zeros(len(data), np.int64)
+        weight[owned] = 2 - single
+        marked = repeated_starts(data, LENGTH, weight)[owned] & single
+        content, place = np.array([r["content"] for r in rows]), owned - (begin - np.array([r["first"] for r in rows]))[owner]
         new = np.append(True, (marked[1:] != marked[:-1]) | (owner[1:] != owner[:-1]))
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(new)) - 1
         runs = marked[first]
         first, last = first[runs], last[runs]
         out = [{"content": c, "first": a, "last": b} for c, a, b in zip(content[owner[first]].tolist(), place[first].tolist(), place[last].tolist())]
-        for sequence in {r["sequence"] for r in rows if r["parts"] > 1}:
-            own = np.flatnonzero(np.array([r["sequence"] == sequence for r in rows])[owner])
-            buckets = next(r["parts"] for r in rows if r["sequence"] == sequence)
+        for side, buckets in {(r["side"], r["parts"]) for r in rows if r["parts"] > 1}:
+            own = np.flatnonzero(np.array([r["side"] == side for r in rows])[owner])
             # one entry for each different window of the part
             window, one = np.unique(Hasher(data).slices(owned[own], owned[own] + LENGTH), return_index=True)
-            entries = np.stack([window.view(np.int64), content[owner[own[one]]], place[own[one]]])
+            one = own[one]
+            entries = np.stack([window.view(np.int64), content[owner[one]], np.where(single[one], place[one], -1)])
             bucket = window % np.uint64(buckets)
-            out += [{"sequence": sequence, "bucket": k, "windows": entries[:, bucket == k].tobytes()} for k in range(buckets)]
+            out += [{"side": side, "bucket": k, "windows": entries[:, bucket == k].tobytes()} for k in range(buckets)]
         return pa.RecordBatch.from_pylist(out, _FOUND)
 
     held: list[dict] = []
     size, last = 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            group = (row["sequence"], row["part"])
+            group = (row["side"], row["part"])
             if size >= SORTED_BYTES and group != last:
                 yield search(held)
                 held, size = [], 0
@@ -139,23 +146,32 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """For each text with repeated passages the byte ranges they cover, by a hash of `doc_id` and text."""
-    segments = stored(docs.mapInArrow(_segments, "key long, start long, windows long, sequence long, content long"), "text-segments")
-    picked = segments.groupBy("sequence").agg(F.count("*").alias("times")).filter("times > 1").select("sequence")
+    columns = "key long, start long, windows long, chosen long, sequence long, content long, before int, after int"
+    segments = stored(docs.mapInArrow(_segments, columns), "text-segments")
+    # stored, so that the join can split a sequence that very many segments pick
+    picked = stored(segments.groupBy("sequence").agg(F.count("*").alias("times")).filter("times > 1").select("sequence"), "text-sequences")
     shared = stored(segments.join(picked, "sequence"), "text-shared")
-    sample = F.min_by(F.struct("key", "start", "windows"), F.struct("key", "start")).alias("sample")
-    different = stored(shared.groupBy("sequence", "content").agg(F.count("*").alias("weight"), sample), "text-different")
-    counts = stored(different.groupBy("sequence").agg(F.count("*").alias("contents")), "text-counts")
+    sample = F.min_by(F.struct("key", "start", "windows", "chosen", "before", "after"), F.struct("key", "start")).alias("sample")
+    different = stored(shared.groupBy("sequence", "content").agg(F.count("*").alias("weight"), sample).select("sequence", "content", "weight", "sample.*"), "text-different")
+
+    # every window is in one of the two, or it would count twice
+    reach, final = F.col("chosen") - SIDE, F.col("windows") - 1
+    before = F.struct(F.lit(0).alias("kind"), F.col("before").alias("hash"), F.lit(0).alias("first"), F.least(reach - 1, final).cast("int").alias("last"))
+    after = F.struct(F.lit(1).alias("kind"), F.col("after").alias("hash"), F.greatest(reach, F.lit(0)).cast("int").alias("first"), final.cast("int").alias("last"))
+    sides = different.select("*", F.inline(F.array(before, after))).filter("hash IS NOT NULL AND first <= last")
+    sides = sides.select(F.xxhash64("sequence", "kind", "hash").alias("side"), "content", "weight", "key", "start", "first", "last")
+    counts = stored(sides.groupBy("side").agg(F.count("*").alias("contents")).filter("contents > 1"), "text-sides")
 
     parts = F.ceil(F.col("contents") / PART_SEGMENTS).cast("int")
-    compared = different.join(counts.filter("contents > 1"), "sequence").select("sequence", F.pmod("content", parts).cast("int").alias("part"), parts.alias("parts"), "content", "weight", "sample.*")
-    wanted = compared.groupBy("key").agg(F.collect_list(F.struct("sequence", "part", "parts", "content", "weight", "start", "windows")).alias("wanted"))
-    bytes_ = docs.join(wanted, "key").select("text", "wanted").mapInArrow(_fetched, "sequence long, part int, parts int, content long, weight long, bytes binary")
-    dealt = bytes_.repartition("sequence", "part").sortWithinPartitions("sequence", "part")
-    found = stored(dealt.mapInArrow(_found, "content long, first int, last int, sequence long, bucket int, windows binary"), "text-found")
+    compared = sides.join(counts, "side").select("*", F.pmod("content", parts).cast("int").alias("part"), parts.alias("parts"))
+    wanted = compared.groupBy("key").agg(F.collect_list(F.struct("side", "part", "parts", "content", "weight", "start", "first", "last")).alias("wanted"))
+    bytes_ = docs.join(wanted, "key").select("text", "wanted").mapInArrow(_fetched, "side long, part int, parts int, content long, weight long, first int, bytes binary")
+    dealt = bytes_.repartition("side", "part").sortWithinPartitions("side", "part")
+    found = stored(dealt.mapInArrow(_found, "content long, first int, last int, side long, bucket int, windows binary"), "text-found")
 
-    across = found.filter("bucket IS NOT NULL").groupBy("sequence", "bucket").applyInArrow(_across, "content long, first int, last int")
+    across = found.filter("bucket IS NOT NULL").groupBy("side", "bucket").applyInArrow(_across, "content long, first int, last int")
     ranges = found.filter("bucket IS NULL").select("content", "first", "last").unionByName(across)
-    copies = different.join(counts.filter("contents = 1"), "sequence").select("content", F.lit(0).alias("first"), (F.col("sample.windows") - 1).cast("int").alias("last"))
+    copies = different.filter("weight > 1").select("content", F.lit(0).alias("first"), (F.col("windows") - 1).cast("int").alias("last"))
     ranges = stored(ranges.unionByName(copies).distinct(), "text-ranges")
     placed = shared.join(ranges, "content").select("key", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
     return placed.groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
