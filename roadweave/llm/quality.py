@@ -5,15 +5,15 @@ hashed after folding case and spacing, and the distinct documents of each host t
 hold a line are counted.  Lines above the limit are removed, and a document of which
 too little is left is rejected.
 
-Copies of one document share all their lines, but their lines are no boilerplate.
-Documents are therefore told apart by an anchor, the smallest hash among their
-three-word sequences, which copies and near copies mostly have in common.  A line is
-above the limit only if the documents that hold it also have mostly different anchors.
-The smallest hash can lie in the shared line itself, so a line that makes up much of its
-documents may be taken for a copy's and stay.
+Copies of one document share all their lines, but their lines are no boilerplate.  So
+copies and near copies count as one document.  They are recognised by sketches of their
+three-word sequences (:mod:`roadweave.llm.near_duplicates`): documents that agree in a band
+of the sketch are compared to the first of the band by all of it.  Pages that consist mostly
+of shared lines still differ in the bins that their own text fills.  Only where less than
+about a twelfth of each page is its own do they pass for near copies, and keep their lines.
 
 Null texts count as empty and are rejected for want of words; a null host is a host of
-its own.  Repeated rows are separate documents with one anchor.  An empty table gives an
+its own.  Repeated rows are copies.  An empty table gives an
 empty result, and other columns are carried along by :func:`filter_documents` only.
 """
 
@@ -27,9 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadweave.llm.near_duplicates import sketches
 from roadweave.llm.stored import stored
 from roadweave.llm.words import LOWER, Hasher, blocks, find_words, mix, per_text, text_bytes
 
+#: Bins of a sketch, and how many of them are used in bands of which size.
+BINS, BANDS, BAND_BINS = 128, 16, 4
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -40,7 +43,7 @@ class Limits:
     least_words: int = 10
     most_repeated_percent: int = 20  # of words inside repeated five-word windows
     line_documents: int = 20  # distinct documents of a host that may share a line
-    line_anchor_percent: int = 50  # of those, how many must differ elsewhere
+    copy_percent: int = 85  # similarity from which documents count as one
     least_left_percent: int = 30  # of a document's words, after lines are removed
 
 
@@ -66,8 +69,29 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return twice
 
 
-def _measure(column: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    """Counts, distinct lines and anchor of each text in a block."""
+def _sketch(words: np.ndarray, text: np.ndarray, n: int) -> dict[str, pa.Array]:
+    """Sketch of each text in one byte a bin, a hash of it, and its bands."""
+    three = _combine(words, 3)
+    inner = np.flatnonzero(text[2:] == text[: len(three)])
+    few = np.flatnonzero(np.bincount(text, minlength=n)[text] < 3)  # too short for a sequence: single words
+    owner, value = np.concatenate([text[inner], text[few]]), np.concatenate([three[inner], words[few]])
+    order = np.argsort(owner, kind="stable")
+    drawn = sketches(value[order], np.searchsorted(owner[order], np.arange(n + 1)), BINS)
+    band, whole = np.zeros((n, BANDS), np.uint64), np.zeros(n, np.uint64)
+    for k in range(BAND_BINS):
+        band = mix(band * np.uint64(3) + drawn[:, k * BANDS : (k + 1) * BANDS])
+    band += np.arange(BANDS, dtype=np.uint64)
+    for k in range(BINS):
+        whole = mix(whole * np.uint64(3) + drawn[:, k])
+    return {
+        "content": pa.array(whole.view(np.int64)),
+        "bands": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(band.reshape(-1).view(np.int64))),
+        "sketch": pa.array([row.tobytes() for row in (drawn >> np.uint64(56)).astype(np.uint8)], pa.binary()),
+    }
+
+
+def _measure(column: pa.Array, sketched: bool = True) -> dict[str, np.ndarray | pa.Array]:
+    """Counts, distinct lines and, if wanted, sketch of each text in a block."""
     data, at = text_bytes(column)
     n = len(column)
     w = find_words(data, at)
@@ -109,29 +133,18 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     value = mix(plain + place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     norm = mix(np.add.reduceat(value, first)) if len(first) else np.zeros(0, np.uint64)
 
-    anchor = np.zeros(n, np.uint64)
-    three = _combine(plain, 3)
-    inner = np.flatnonzero(w.text[2:] == w.text[: len(three)]) if len(three) else np.zeros(0, np.int64)
-    if len(inner):
-        texts, head = np.unique(w.text[inner], return_index=True)
-        anchor[texts] = np.minimum.reduceat(three[inner], head)
-    counted = np.bincount(w.text, minlength=n)
-    few = np.flatnonzero((counted > 0) & (anchor == 0))
-    if len(few):
-        anchor[few] = plain[np.searchsorted(w.text, few)]
-
     lists = pa.ListArray.from_arrays(
         pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()),
         pa.StructArray.from_arrays([pa.array(norm.view(np.int64)), pa.array(count, pa.int32())], ["line", "words"]),
     )
     return {
-        "n_words": counted,
+        "n_words": np.bincount(w.text, minlength=n),
         "word_chars": per_text(chars[w.end] - chars[w.start], w.text, n),
         "n_symbols": np.bincount(owner[SYMBOLS[data]], minlength=n),
         "n_dup_lines": np.bincount(text[later], minlength=n),
         "n_repeat_words": np.bincount(w.text[repeated], minlength=n),
-        "anchor": anchor.view(np.int64),
         "lines": lists,
+        **(_sketch(plain, w.text, n) if sketched else {}),
     }
 
 
@@ -145,22 +158,31 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def measure(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per document with its counts, its anchor and its lines, read from storage."""
+    """One row per document with its counts, its lines and its sketch, read from storage."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col(host).cast("string").alias("host"))
-    schema = f"row long, doc_id long, host string, {_COUNTS}, anchor long, lines array<struct<line: long, words: int>>"
+    schema = f"row long, doc_id long, host string, {_COUNTS}, lines array<struct<line: long, words: int>>, content long, bands array<long>, sketch binary"
     return stored(rows.mapInArrow(_measure_batches, schema), "quality-lines")
 
 
+def _copies(measured: DataFrame, limits: Limits) -> DataFrame:
+    """(content, original) of the documents that are near copies of an earlier one."""
+    nodes = stored(measured.filter("n_words > 0").groupBy("content").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "quality-contents")
+    bands = nodes.select("content", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("content").alias("original"), F.count("*").alias("size")).filter("size > 1").drop("size")
+    pairs = stored(bands.join(stored(shared, "quality-bands"), "band").filter("content != original").select("content", "original").distinct(), "quality-pairs")
+    agreeing = F.aggregate(F.sequence(F.lit(1), F.lit(BINS)), F.lit(0), lambda n, i: n + (F.substring("x", i, 1) == F.substring("y", i, 1)).cast("int"))
+    short = nodes.select("content", "sketch")
+    near = pairs.join(short.toDF("content", "x"), "content").join(short.toDF("original", "y"), "original").filter(agreeing * 100 >= BINS * limits.copy_percent)
+    return near.groupBy("content").agg(F.min("original").alias("original"))
+
+
 def frequent_lines(measured: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """(host, line) of lines that too many different documents of a host share."""
-    lines = measured.select("host", "anchor", "row", F.explode("lines.line").alias("line")).distinct()
-    by_anchor = lines.groupBy("host", "line", "anchor").agg(F.count("*").alias("documents"))
-    return (
-        by_anchor.groupBy("host", "line")
-        .agg(F.sum("documents").alias("documents"), F.count("*").alias("anchors"))
-        .filter((F.col("anchors") > limits.line_documents) & (F.col("anchors") * 100 >= F.col("documents") * limits.line_anchor_percent))
-        .select("host", "line")
-    )
+    lines = measured.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("contents")).filter(F.col("contents") > limits.line_documents).select(F.col("host").alias("of"), F.col("line").alias("often"))
+    held = lines.join(stored(often, "quality-often"), F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("often")), "left_semi")
+    different = held.join(stored(_copies(measured, limits), "quality-copies"), "content", "left").select("host", "line", F.coalesce("original", "content").alias("document")).distinct()
+    return different.groupBy("host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") > limits.line_documents).select("host", "line")
 
 
 def judge(measured: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -176,7 +198,7 @@ def judge(measured: DataFrame, limits: Limits = Limits()) -> DataFrame:
     left = F.col("n_words") - F.col("removed_words")
     enough = left * 100 >= F.col("n_words") * limits.least_left_percent
     return (
-        measured.drop("lines", "anchor")
+        measured.drop("lines", "content", "bands", "sketch")
         .join(removed, "row", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
@@ -197,7 +219,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, gone in enumerate(batch.column("removed_lines").to_pylist()):
             if gone and texts[i]:
                 lines = texts[i].split("\n")
-                found = _measure(pa.array(lines))["lines"].to_pylist()
+                found = _measure(pa.array(lines), sketched=False)["lines"].to_pylist()
                 texts[i] = "\n".join(x for x, at in zip(lines, found) if not at or at[0]["line"] not in gone)
         at = batch.schema.get_field_index("text")
         yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["removed_lines"])

@@ -70,6 +70,23 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert not any(line in r.text for r in kept.values())
 
 
+@pytest.mark.parametrize("shared", [70, 80, 90])
+def test_lines_of_short_template_pages_go(spark, shared):
+    """Made-up hosts whose pages are mostly template, next to one with as many near copies."""
+    rng = random.Random(shared)
+    text = lambda n: " ".join(str(rng.randrange(10**9)) for _ in range(n))
+    rows = []
+    for host in range(12):
+        template = "\n".join(text(10) for _ in range(shared // 10))
+        rows += [(1000 * host + i, template + "\n" + text(100 - shared), "en", f"h{host}", 1, 1) for i in range(60)]
+    page = [text(10) for _ in range(30)]
+    for i in range(60):
+        rows.append((50000 + i, "\n".join([*page[: i % 30], text(10), *page[i % 30 + 1 :]]), "en", "copies", 1, 1))
+    found = by_id(quality.judge(quality.measure(spark.createDataFrame(rows, SCHEMA))))
+    assert {i: r.removed_words for i, r in found.items()} == {r[0]: shared if r[0] < 50000 else 0 for r in rows}
+    assert all(r.kept == (i >= 50000 or shared <= 70) for i, r in found.items())
+
+
 def test_groups_of_near_copies(docs, texts):
     sets = {}
     for i, text in texts.items():
