@@ -15,6 +15,9 @@ are compared in small groups that hold all their occurrences:
    single in their part are compared by a hash across the parts.
 4. The repeated windows are marked in all segments, and the texts are cut.
 
+:func:`remove_repeated_text` also cuts passages of over 50 words that are shorter than that.  It
+searches texts in which short words are spaced out, so that 51 words take 400 bytes or more.
+
 Null texts count as empty.  Repeated rows are copies of each other, so a text of 400 bytes
 or more loses everything.  An empty table gives an empty result.
 """
@@ -32,11 +35,13 @@ from pyspark.sql import functions as F
 from roadweave.llm.lexicon import spread
 from roadweave.llm.stored import stored
 from roadweave.llm.substrings import repeated_starts
-from roadweave.llm.words import Hasher, blocks, mix, text_bytes
+from roadweave.llm.words import IS_SPACE, Hasher, blocks, find_words, mix, text_bytes
 
 LENGTH, PICKED = 400, 32
 #: A window reaches at least this far before or after the sequence it picks.
 SIDE = (LENGTH - PICKED) // 2
+#: A repeated passage of more words than this is cut even if it has fewer bytes.
+WORDS = 50
 #: Different segments of one group in a part, and most bytes sorted together.
 PART_SEGMENTS, SORTED_BYTES = 2500, 500_000
 
@@ -85,7 +90,7 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("side", pa.int64()), ("part", pa.int32()), ("parts", pa.int32()), ("content", pa.int64()), ("weight", pa.int64()), ("first", pa.int32()), ("bytes", pa.binary())])
     for block in blocks(batches):
         rows = []
-        for text, wanted in zip(block.column("text").cast(pa.binary()).to_pylist(), block.column("wanted").to_pylist()):
+        for text, wanted in zip(block.column("text").cast(pa.large_binary()).to_pylist(), block.column("wanted").to_pylist()):
             rows += [{**w, "bytes": text[w["start"] + w["first"] : w["start"] + w["last"] + LENGTH]} for w in wanted]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -144,10 +149,14 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield search(held)
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """For each text with repeated passages the byte ranges they cover, by a hash of `doc_id` and text."""
+def repeated_ranges(docs: DataFrame, spaced: bool = False) -> DataFrame:
+    """For each text with repeated passages the byte ranges they cover, by a hash of `doc_id` and text.
+
+    The ranges are those of the spaced out texts if `spaced` is set.
+    """
+    read = _spaced if spaced else iter  # in the worker that searches, as a second one would double the memory
     columns = "key long, start long, windows long, chosen long, sequence long, content long, before int, after int"
-    segments = stored(docs.mapInArrow(_segments, columns), "text-segments")
+    segments = stored(docs.mapInArrow(lambda batches: _segments(read(batches)), columns), "text-segments")
     # stored, so that the join can split a sequence that very many segments pick
     picked = stored(segments.groupBy("sequence").agg(F.count("*").alias("times")).filter("times > 1").select("sequence"), "text-sequences")
     shared = stored(segments.join(picked, "sequence"), "text-shared")
@@ -165,7 +174,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("contents") / PART_SEGMENTS).cast("int")
     compared = sides.join(counts, "side").select("*", F.pmod("content", parts).cast("int").alias("part"), parts.alias("parts"))
     wanted = compared.groupBy("key").agg(F.collect_list(F.struct("side", "part", "parts", "content", "weight", "start", "first", "last")).alias("wanted"))
-    bytes_ = docs.join(wanted, "key").select("text", "wanted").mapInArrow(_fetched, "side long, part int, parts int, content long, weight long, first int, bytes binary")
+    bytes_ = docs.join(wanted, "key").select("text", "wanted").mapInArrow(lambda batches: _fetched(read(batches)), "side long, part int, parts int, content long, weight long, first int, bytes binary")
     dealt = bytes_.repartition("side", "part").sortWithinPartitions("side", "part")
     found = stored(dealt.mapInArrow(_found, "content long, first int, last int, side long, bucket int, windows binary"), "text-found")
 
@@ -212,8 +221,50 @@ def repeated_text_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.mapInArrow(_report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+def _spacing(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How often to write each byte so that words of a text begin at least LENGTH / WORDS bytes apart.
+
+    Only the space before a word is repeated, so equal passages stay equal.
+    """
+    w = find_words(data, at)
+    times = np.ones(len(data), np.int64)
+    inner = np.flatnonzero(w.text[1:] == w.text[:-1]) + 1
+    times[w.start[inner] - 1] += np.maximum(0, LENGTH // WORDS - (w.start[inner] - w.start[inner - 1]))
+    return times
+
+
+def _spaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with spaced out texts."""
+
+    def spaced(column: pa.Array) -> pa.Array:
+        data, at = text_bytes(column)
+        times = _spacing(data, at)
+        ends = np.append(0, np.cumsum(times))[at]
+        return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(ends), pa.py_buffer(np.repeat(data, times)))
+
+    for block in blocks(batches):
+        yield block.set_column(block.schema.get_field_index("text"), "text", spaced(block.column("text")))
+
+
+def _without(text: str, ranges: list[dict]) -> str:
+    """The text without the long passages among ranges of its spaced form."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    at = np.array([0, len(data)])
+    ends = np.cumsum(_spacing(data, at))
+    stays = _left(int(ends[-1]), ranges)[0][np.append(0, ends[:-1])]
+    w = find_words(data, at)
+    edge = np.flatnonzero(np.diff(np.concatenate([[True], stays, [True]]).astype(np.int8)))
+    for begin, end in edge.reshape(-1, 2):
+        whole = np.searchsorted(w.end, end, side="right") - np.searchsorted(w.start, begin)
+        if whole <= WORDS and end - begin < LENGTH:
+            stays[begin:end] = True
+        elif IS_SPACE[data[begin]]:  # the words around the passage stay apart
+            stays[begin] = True
+    return data[stays].tobytes().decode(errors="ignore")
+
+
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
-    """The documents without repeated passages; all columns stay.
+    """The documents without repeated passages of over 50 words or at least 400 bytes; all columns stay.
 
     A character of which only some bytes are covered goes as a whole.
     """
@@ -223,10 +274,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             texts = batch.column("text").to_pylist()
             for i, ranges in enumerate(batch.column("_ranges").to_pylist()):
                 if ranges:
-                    data = texts[i].encode()
-                    texts[i] = np.frombuffer(data, np.uint8)[_left(len(data), ranges)[0]].tobytes().decode(errors="ignore")
+                    texts[i] = _without(texts[i], ranges)
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["_ranges"])
 
-    found = repeated_ranges(_keyed(docs.select("doc_id", "text"))).toDF("_key", "_ranges")
+    found = repeated_ranges(_keyed(docs.select("doc_id", F.col("text").cast("string"))), spaced=True).toDF("_key", "_ranges")
     return docs.join(found, F.xxhash64(docs.doc_id, docs.text) == found._key, "left").drop("_key").mapInArrow(cut, docs.schema)

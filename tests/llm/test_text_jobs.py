@@ -119,6 +119,19 @@ def test_repeated_bytes(docs, texts, monkeypatch, part):
         assert np.array_equal(~gone, repeated_text._left(len(b), found.get(keys[i].key))[0]), i
 
 
+def test_passages_of_over_fifty_words_go(spark):
+    """Made-up passages of short words, and one without spaces, each in two texts."""
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    text = lambda words, size: " ".join(word(size) for _ in range(words))
+    gone = [text(51, 2), text(51, 4), text(60, 5), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(140))]
+    stay = [text(50, 2), text(50, 6), text(40, 8)]
+    rows = [(2 * i + k, f"{text(30, 9)} {x} {text(30, 9)}", "en", "host", 1, 1) for i, x in enumerate(gone + stay) for k in (0, 1)]
+    left = by_id(repeated_text.remove_repeated_text(spark.createDataFrame(rows, SCHEMA)))
+    for i, (before, passage) in enumerate(zip([r[1] for r in rows], [x for x in gone + stay for _ in (0, 1)])):
+        assert left[i].text.split() == (before.replace(passage, "") if passage in gone else before).split()
+
+
 def test_personal_data_patterns(docs):
     text = "Write to jo@made-up.example.com, +1 (543) 555-9258, 10.0.0.1 or 300.1.1.1; card 4111 1111 1111 1111 é 4111111111111112"
     spans = personal_data.find_spans([text, ""], None)
