@@ -28,8 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group that shares four fifths of its five-word sequences."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80, words=5)
 
 
 def repeated_text_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

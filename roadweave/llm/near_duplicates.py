@@ -1,4 +1,7 @@
-"""Group documents whose sets of three-word sequences are nearly equal.
+"""Group documents whose sets of word sequences are nearly equal.
+
+Sequences have three words and sets are linked from a similarity of 85 percent, unless the
+caller asks for others.
 
 Each set gets a sketch by Fast Similarity Sketching: in every round a hash drops each
 member into one bin of the sketch, and a bin keeps the smallest value of the first round
@@ -16,7 +19,8 @@ are compared by their full sets.  Three things keep large groups cheap:
   of the band.  This is done in blocks by the full sets, and gives one link for each group
   that a document reaches, never a row for each pair.
 
-A linked pair shares no band with a probability of 3e-7 at the threshold, and of less above.
+A linked pair shares no band with a probability of 3e-7 at a similarity of 85 percent, of 3e-5
+at 80 percent, and of less above.
 
 Null texts and texts without words have an empty set and are linked with nothing.  Rows that
 repeat a `doc_id` belong to one group if they have any set.  Rows without a `doc_id` stand
@@ -39,14 +43,18 @@ from roadweave.operators.graph import connected_components
 
 BANDS, BAND_BINS = 26, 5
 BINS = BANDS * BAND_BINS
-PERCENT = 85
-#: Sketches of linked sets agree in fewer bins than this with a probability below 1e-5.
-LEAST_AGREEING = 0.71
+PERCENT, WORDS = 85, 3
 #: Most shingles, on average, of each of two blocks of a band that are compared at once.
 BLOCK_SHINGLES = 1_000_000
 
 
-def shingle_sets(column: pa.Array, words: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def least_agreeing(percent: int) -> float:
+    """Sketches of linked sets agree in fewer bins than this with a probability of about 1e-5."""
+    share = percent / 100
+    return BINS * share - 4.5 * (BINS * share * (1 - share)) ** 0.5
+
+
+def shingle_sets(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed word sequences of each text, and where each text's begin."""
     data, at = text_bytes(column)
     n = len(column)
@@ -88,9 +96,9 @@ def sketches(values: np.ndarray, at: np.ndarray, bins: int = BINS) -> np.ndarray
     return out
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        values, at = shingle_sets(block.column("text"))
+        values, at = shingle_sets(block.column("text"), words)
         size = np.diff(at)
         drawn = sketches(values, at)
         total = np.zeros((2, len(values) + 1), np.uint64)
@@ -107,9 +115,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_1", "set_2", "bands", "sketch"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        values, at = shingle_sets(block.column("text"))
+        values, at = shingle_sets(block.column("text"), words)
         yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values.view(np.int64)))], ["node", "members"])
 
 
@@ -189,10 +197,10 @@ def _links_between_groups(members: DataFrame, found: DataFrame, sets: DataFrame,
     return dealt.mapInArrow(partial(_links_of_blocks, percent), "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """Set size, group and whether to keep each document; groups go by their smallest `doc_id`."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    measured = stored(texts.mapInArrow(_measure, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch binary"), "near-sketches")
+    measured = stored(texts.mapInArrow(partial(_measure, words), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch binary"), "near-sketches")
     filled = measured.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     # one node for all documents with one set
     nodes = filled.groupBy("set_1", "set_2", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
@@ -202,12 +210,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("size")).filter("size > 1").drop("size")
     members = stored(bands.join(stored(shared, "near-bands"), "band"), "near-members")
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_full_sets, "node long, members array<long>"), "near-sets")
+    sets = stored(texts.join(wanted, "doc_id").mapInArrow(partial(_full_sets, words), "node long, members array<long>"), "near-sets")
 
     stars = members.filter("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     agreeing = F.aggregate(F.sequence(F.lit(1), F.lit(BINS)), F.lit(0), lambda n, i: n + (F.substring("x", i, 1) == F.substring("y", i, 1)).cast("int"))
     short = nodes.select("node", "sketch")
-    stars = stars.join(short.toDF("a", "x"), "a").join(short.toDF("b", "y"), "b").filter(agreeing >= LEAST_AGREEING * BINS).select("a", "b")
+    stars = stars.join(short.toDF("a", "x"), "a").join(short.toDF("b", "y"), "b").filter(agreeing >= least_agreeing(percent)).select("a", "b")
     links = stored(_confirmed(stars, sets, percent), "near-links")
     found = stored(_components(links), "near-first-groups")
 
@@ -226,9 +234,9 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).select(F.col("node_id").alias("node"), "component")
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """One document of each group, the one with the smallest `doc_id`; all columns stay."""
-    kept = near_duplicate_groups(docs, percent).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
+    kept = near_duplicate_groups(docs, percent, words).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(kept, docs.doc_id.eqNullSafe(kept._id), "left_semi")
 
 

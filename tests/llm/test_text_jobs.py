@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadweave.llm import fixity, language, language_model, near_duplicates, neighbours, packing, personal_data, pieces, quality, repeated_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, row long, key long"
@@ -104,6 +105,16 @@ def test_groups_of_near_copies(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_corpus_keeps_scattered_edits_and_drops_added_blocks(spark):
+    """Made-up texts: one with a block added, and one with a word changed here and there."""
+    words = [[f"{name}{k}" for k in range(200)] for name in "ab"]
+    edited = ["changed" if k % 40 == 20 else w for k, w in enumerate(words[1])]
+    texts = [words[0], words[0] + [f"c{k}" for k in range(42)], words[1], edited]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "host", 1, 1) for i, t in enumerate(texts)], SCHEMA)
+    assert set(by_id(corpus_pipeline.near_duplicate_removal(spark, docs, ""))) == {0, 2, 3}
+    assert set(by_id(near_duplicates.drop_near_duplicates(docs))) == {0, 1, 2}
+
+
 @pytest.mark.parametrize("part", [2500, 2])
 def test_repeated_bytes(docs, texts, monkeypatch, part):
     monkeypatch.setattr(repeated_text, "PART_SEGMENTS", part)
