@@ -6,7 +6,8 @@ equal if their topmost hashes are.  Where they differ, only the ranges below the
 hash are looked at, down to the records.  All of it is grouping and joining of hashes; the
 records themselves are read once.
 
-A null payload counts as empty.  A record that stands at the same place in the same
+A null payload counts as empty.  Pages without an id are records like others, and different
+pages with one id have places of their own.  Equal pages share a place.  A record that stands at the same place in the same
 archive more than once is hashed with all its copies.  Two empty replicas agree.
 """
 
@@ -36,10 +37,12 @@ def web_records(pages: DataFrame) -> DataFrame:
     archives = max(1, -(-total // ARCHIVE_BYTES))
     # places are found from the lengths alone, so records need not meet in one task
     length = F.octet_length("record").cast("long").alias("length")
-    before = Window.partitionBy("archive").orderBy("record_id").rowsBetween(Window.unboundedPreceding, -1)
-    places = records.select("record_id", F.pmod(F.xxhash64("record_id"), F.lit(archives)).alias("archive"), length)
+    before = Window.partitionBy("archive").orderBy("id", "of").rowsBetween(Window.unboundedPreceding, -1)
+    records = records.withColumn("content", F.xxhash64("record"))
+    archive = F.pmod(F.xxhash64(F.coalesce("record_id", "content")), F.lit(archives)).alias("archive")
+    places = records.select(F.col("record_id").alias("id"), F.col("content").alias("of"), archive, length).distinct()
     places = places.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    return records.join(places, "record_id").select("archive", "offset", "length", "record_id", "record")
+    return records.join(places, F.col("record_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of"))).select("archive", "offset", "length", "record_id", "record")
 
 
 def _hash_above(nodes: DataFrame, keys: list[str]) -> DataFrame:

@@ -216,6 +216,14 @@ def test_audit_finds_damage(spark):
     assert {(r.offset, r.difference) for r in fixity.differing_records(records, other).collect()} == {(places[7], "missing"), (places[9], "changed")}
 
 
+def test_pages_without_or_with_one_id_are_audited(spark):
+    rows = [(None, "http://made.up/a", "a"), (None, "http://made.up/b", "bb"), (5, "http://made.up/c", "c"), (5, "http://made.up/d", "dd"), (6, "http://made.up/e", "e")]
+    records = fixity.web_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert records.count() == records.select("archive", "offset").distinct().count() == len(rows)
+    other = records.withColumn("record", F.when(F.col("record_id").isNull(), F.lit(b"x")).otherwise(F.col("record")))
+    assert [r.difference for r in fixity.differing_records(records, other).collect()] == ["changed"] * 2
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     counts = [quality.filter_documents(none), near_duplicates.drop_near_duplicates(none), repeated_text.remove_repeated_text(none), personal_data.mask_documents(none, personal_data.fit_tagger(none)), language.label_languages(none, language.fit(none)), language_model.score_documents(none, F.lit(True)), packing.pack_documents(none, packing.tokenizer_file("word_bpe_49k.json"))]
