@@ -6,8 +6,7 @@ tree.  Scores at a parent, plus or minus the length of the edge times the length
 vector, bound the scores at its child.  Only vectors whose bounds overlap the scores that an
 anchor still looks for are scored exactly, and their exact scores bound those further down.
 
-Anchors and vectors are dealt out in tiles, so that each block of anchors meets each block of
-vectors once, in a task of bounded memory.  A first pass finds the positives of every anchor,
+Each block of anchors meets each block of vectors once, in a task of bounded memory.  A first pass finds the positives of every anchor,
 a second the negatives within the window that each positive gives.  Only the best few of
 every tile go on.
 
@@ -19,7 +18,7 @@ smaller id.  Other columns are ignored, and an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadweave.llm.stored import stored
+from roadweave.llm.tiles import search_blocks
 
 #: Whole-number steps of a unit of a component.
 SCALE = 256
-#: Anchors, and vectors, of a tile; anchors of a tree; most tasks that the tiles are dealt to.
-TILE, TREE, TASKS = 8192, 1024, 10_000
+#: Anchors, and vectors, that meet in a task; anchors of a tree.
+TILE, TREE = 8192, 1024
 
 POSITIVES = "anchor_id long, vec_id long, score long"
 NEGATIVES = "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
 
-#: What an anchor still looks for: lowest and highest score, by anchor.
+#: An anchor's number, the rows scored for it, and their scores.
 Found = Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
@@ -181,49 +181,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.astype(np.float64 if exact else np.int64).reshape(len(column), -1)
 
 
-def _searcher(kind: type, k: int, low_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, tile, anchors = None, None, []
-
-        def result() -> Iterator[pa.RecordBatch]:
-            if tile is not None:
-                yield pa.RecordBatch.from_arrays([pa.array(np.asarray(x, np.int64)) for x in tile.rows()], [c.split()[0] for c in kind.schema.split(", ")])
-
-        for batch in batches:
-            tiles, asks = np.asarray(batch.column("tile")), batch.column("asks").to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero((np.diff(tiles) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
-            for begin, end in zip([0, *edges.tolist()], [*edges.tolist(), len(tiles)]):
-                if begin == end:
-                    continue
-                part = batch.slice(begin, end - begin)
-                if tiles[begin] != number:
-                    yield from result()
-                    number, tile, anchors = tiles[begin], None, []
-                if asks[begin]:
-                    anchors.append(part)
-                elif anchors:
-                    tile = tile or kind(pa.Table.from_batches(anchors), k, low_percent)
-                    labels = np.asarray(part.column("label"))
-                    order = np.argsort(labels, kind="stable")
-                    vectors = _matrix(part.column("vector"))[order]
-                    tile.meet(np.asarray(part.column("vec_id"))[order], labels[order], vectors, np.sqrt((vectors.astype(np.float64) ** 2).sum(1)))
-        yield from result()
-
-    return search
-
-
-def _met(rows: DataFrame, anchors: DataFrame, kind: type, k: int, low_percent: int = 0) -> DataFrame:
+def _met(rows: DataFrame, anchors: DataFrame, kind: type[_Tile], k: int, low_percent: int = 0) -> DataFrame:
     """Let each block of anchors meet each block of rows."""
-    spread = lambda frame: max(1, -(-frame.count() // TILE))
-    above, beside = spread(anchors), spread(rows)
-    block = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    columns = ["tile", "asks", "vec_id", "label", "vector", "positives"]
-    asking = anchors.withColumn("asks", F.lit(True)).withColumn("_row", every(beside)).withColumn("tile", block(above) * beside + F.col("_row"))
-    asked = rows.withColumns({"asks": F.lit(False), "positives": F.lit(None).cast(anchors.schema["positives"].dataType)})
-    asked = asked.withColumn("_anchor", every(above)).withColumn("tile", F.col("_anchor") * beside + block(beside))
-    dealt = asking.select(columns).unionByName(asked.select(columns)).repartition(min(TASKS, above * beside), "tile")
-    return dealt.sortWithinPartitions("tile", F.desc("asks")).mapInArrow(_searcher(kind, k, low_percent), kind.schema)
+
+    def search(asking: pa.Table, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = kind(asking, k, low_percent)
+        for part in parts:
+            labels = np.asarray(part.column("label"))
+            order = np.argsort(labels, kind="stable")
+            vectors = _matrix(part.column("vector"))[order]
+            tile.meet(np.asarray(part.column("vec_id"))[order], labels[order], vectors, np.sqrt((vectors.astype(np.float64) ** 2).sum(1)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(x, np.int64)) for x in tile.rows()], [c.split()[0] for c in kind.schema.split(", ")])
+
+    return search_blocks(anchors, rows, search, kind.schema, TILE)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -244,11 +214,11 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     rows = stored(_usable(vectors).groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("_row")).select("vec_id", "_row.label", "_row.vector"), "labelled-vectors")
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.filter(F.size("vector") == (length["n"] if length else 0))
-    anchors = rows.filter(is_anchor).withColumn("positives", F.lit(None).cast("array<struct<score:long,vec_id:long>>"))
+    anchors = rows.filter(is_anchor)
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     near = _met(rows, anchors, PositiveTile, positives).withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= positives)
     near = near.groupBy("anchor_id").agg(F.collect_list(F.struct("score", "vec_id")).alias("positives"))
-    asking = stored(anchors.drop("positives").join(near, F.col("anchor_id") == F.col("vec_id")).drop("anchor_id"), "anchors")
+    asking = stored(anchors.join(near, F.col("anchor_id") == F.col("vec_id")).drop("anchor_id"), "anchors")
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     best = _met(rows, asking, NegativeTile, negatives, low_percent).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= negatives)
     return best.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -6,27 +6,33 @@ that have it, with its place in their order.  A query reads the files of its own
 only, adds up how far the places differ (Spearman's footrule, a missing pivot counting as
 last), and ranks the vectors by that.  The best are ranked again by their true distance.
 
-Every task indexes its share of all vectors, and queries are sent to the tasks in blocks of
-bounded size.  Only the pivots come from a sample, whose size is a parameter.
+Every vector is in an index of bounded size, and each block of queries meets each index in a
+task.  A fixed share of an index is ranked again, so recall doesn't fall as tables grow.  Only the
+pivots come from a sample, whose size is a parameter.
 
 Vectors that are null, zero, of another length than most, or with null or non-finite
-components take no part.  Equal vectors are represented once in an index with their smallest
+components take no part.  Of queries that repeat an id one counts; other rows that repeat one are
+found like any others.  Columns other than `vec_id` and `embedding` are ignored.  Equal vectors are represented once in an index with their smallest
 ids, as larger ids lose every tie.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadweave.llm.tiles import Search, search_blocks
+
 #: Pivots drawn from all vectors by a hash, and how many of them represent a vector.
-PIVOTS, NEAREST = 256, 24
-#: Vectors in one index, those of them ranked by true distance, and queries sent at once.
-INDEXED, RANKED, QUERIES = 20_000, 2000, 4096
+PIVOTS, NEAREST = 512, 64
+#: Vectors in one index, and queries that it meets at once.
+INDEXED = 20_000
+#: Share of an index that is ranked by true distance, and the fewest vectors for each one asked for.
+RANKED, FEWEST = 0.2, 20
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
@@ -43,14 +49,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Nearest pivots of each vector, in order."""
     far = (pivots**2).sum(1) - 2 * vectors @ pivots.T
-    return np.argsort(far, axis=1, kind="stable")[:, :NEAREST]
+    near = np.argpartition(far, min(NEAREST, len(pivots)) - 1, axis=1)[:, :NEAREST]
+    return np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), axis=1, kind="stable"), 1)
 
 
 class Index:
     """Inverted files over some vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, k: int):
-        _, same = np.unique(np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.strides[0]))).reshape(-1), return_inverse=True)
+        _, same = np.unique(np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.shape[1] * vectors.itemsize))).reshape(-1), return_inverse=True)
         order = np.lexsort((ids, same))
         same = same[order]
         order = order[np.arange(len(order)) - np.searchsorted(same, same) <= k]  # one more than asked for, as a query is no answer to itself
@@ -68,32 +75,21 @@ class Index:
         owner = np.concatenate([self.owner[f] for f in files])
         close = np.concatenate([len(order) - np.abs(self.place[f] - r) for r, f in enumerate(files)])
         footrule = -np.bincount(owner, weights=close, minlength=len(self.ids))
-        best = np.argsort(footrule, kind="stable")[:RANKED] if len(self.ids) > RANKED else np.arange(len(self.ids))
+        best = np.argsort(footrule, kind="stable")[: max(FEWEST * k, int(RANKED * len(self.ids)))]
         best = best[self.ids[best] != own]
         far = np.sqrt(((self.vectors[best] - query) ** 2).sum(1))
         first = np.lexsort((self.ids[best], far))[:k]
         return self.ids[best][first], far[first]
 
 
-def _searcher(pivots: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = _orders(queries, pivots)
-
-        def answers(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            index = Index(np.concatenate([np.asarray(b.column("vec_id")) for b in held]), np.concatenate([_matrix(b.column("vector")) for b in held]), pivots, k)
-            found = [index.nearest(q, o, i, k) for q, o, i in zip(queries, orders, query_ids.tolist())]
-            ids, far = (np.concatenate(x) for x in zip(*found))
-            return pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, [len(f[0]) for f in found])), pa.array(ids), pa.array(far)], ["query_id", "vec_id", "score"])
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-            if sum(b.num_rows for b in held) >= INDEXED:
-                yield answers(held)
-                held = []
-        if held:
-            yield answers(held)
+def _searcher(pivots: np.ndarray, k: int) -> Search:
+    def search(asking: pa.Table, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries = np.asarray(asking.column("vec_id")), _matrix(asking.column("vector").combine_chunks())
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        index = Index(np.asarray(rows.column("vec_id")), _matrix(rows.column("vector").combine_chunks()), pivots, k)
+        found = [index.nearest(q, o, i, k) for q, o, i in zip(queries, _orders(queries, pivots), ids.tolist())]
+        near, far = (np.concatenate(x) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(f[0]) for f in found])), pa.array(near), pa.array(far)], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -107,17 +103,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.filter(F.size("vector") == length["n"])
     pivots = np.array([r["vector"] for r in rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(PIVOTS).collect()])
-    asking = rows.filter("asks").select("vec_id", "vector")
-    blocks = max(1, -(-asking.count() // QUERIES))
-    found = None
-    for block in range(blocks):
-        queries = asking.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").collect()
-        if queries:
-            search = _searcher(pivots, np.array([r["vec_id"] for r in queries]), np.array([r["vector"] for r in queries]), k)
-            part = rows.select("vec_id", "vector").mapInArrow(search, "query_id long, vec_id long, score double")
-            found = part if found is None else found.unionByName(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    asking = rows.filter("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    found = search_blocks(asking, rows.select("vec_id", "vector"), _searcher(pivots, k), "query_id long, vec_id long, score double", INDEXED)
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
