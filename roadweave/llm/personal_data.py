@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from random import Random
 
@@ -32,12 +33,13 @@ from roadweave.llm.tagger import Tagger
 from roadweave.llm.words import blocks, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
+#: Patterns that a search from left to right follows in one go, whatever the text.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_DOTTED = re.compile(r"[0-9]+(\.[0-9]+)*")
 
 WINDOW, STEP = 96, 48
 #: Most windows that the tagger is fitted on, drawn from the whole corpus by a hash.
@@ -61,7 +63,7 @@ def passes(kind: str, text: str) -> bool:
     """Whether a span of a kind can be what it looks like."""
     digits = "".join(c for c in text if "0" <= c <= "9")
     if kind == "ip":
-        return all(int(x) <= 255 for x in text.split("."))
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in text.split(".")))
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
@@ -78,6 +80,31 @@ def _runs(mask: np.ndarray, must: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(begin[held].tolist(), end[held].tolist()))
 
 
+def _emails(part: str) -> Iterator[tuple[int, int]]:
+    """Matches of `[A-Za-z0-9._%+-]+@` and a domain in a run of address characters.
+
+    Searched from each @ outwards, as a search from left to right would read a long run anew
+    from every character.
+    """
+    begin, at = 0, part.find("@")
+    while at >= 0:
+        domain = _DOMAIN.match(part, at + 1) if at > begin else None
+        if domain:
+            yield begin, domain.end()
+        begin = domain.end() if domain else at + 1
+        at = part.find("@", begin)
+
+
+def _addresses(part: str) -> Iterator[tuple[int, int]]:
+    """Matches of four numbers with dots between them; longer rows of numbers hold several."""
+    for row in _DOTTED.finditer(part):
+        begin, numbers = row.start(), row.group().split(".")
+        for k in range(0, len(numbers) - 3, 4):
+            end = begin + sum(map(len, numbers[k : k + 4])) + 3
+            yield begin, end
+            begin = end + 1
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the patterns find, by kind and start; offsets count characters.
 
@@ -90,10 +117,11 @@ def pattern_spans(text: str) -> list[Span]:
         return []
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     found = []
-    for kind, pattern in PATTERNS.items():
+    search = {"email": _emails, "ip": _addresses} | {kind: lambda part, p=p: (m.span() for m in p.finditer(part)) for kind, p in PATTERNS.items()}
+    for kind in KINDS:
         for begin, end in runs["email" if kind == "email" else "number"]:
             part, at = data[begin:end].tobytes().decode(), int(chars[begin])
-            found += [(kind, at + m.start(), at + m.end()) for m in pattern.finditer(part) if passes(kind, m.group())]
+            found += [(kind, at + a, at + b) for a, b in search[kind](part) if passes(kind, part[a:b])]
     return found
 
 
@@ -109,8 +137,11 @@ def _windows(codes: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([near - 1, near])) * STEP
 
 
-def _cut(codes: np.ndarray, start: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([np.zeros(STEP, np.int64), codes, np.zeros(WINDOW, np.int64)])
+def _padded(codes: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(STEP, np.uint8), codes.astype(np.uint8), np.zeros(WINDOW, np.uint8)])
+
+
+def _cut(padded: np.ndarray, start: np.ndarray) -> np.ndarray:
     return padded[start[:, None] + STEP + np.arange(WINDOW)]
 
 
@@ -152,7 +183,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tags[begin:end] = 2 * KINDS.index(kind) + 2
                 tags[begin] -= 1
             start = _windows(codes)
-            rows += [(rng.random(), x.astype(np.uint8).tobytes(), y.astype(np.uint8).tobytes()) for x, y in zip(_cut(codes, start), _cut(tags, start))]
+            rows += [(rng.random(), x.tobytes(), y.tobytes()) for x, y in zip(_cut(_padded(codes), start), _cut(_padded(tags), start))]
         yield pa.RecordBatch.from_pylist([{"draw": a, "codes": b, "tags": c} for a, b, c in rows], pa.schema([("draw", pa.float64()), ("codes", pa.binary()), ("tags", pa.binary())]))
 
 
@@ -188,10 +219,16 @@ def _tagged_spans(tags: np.ndarray, start: np.ndarray) -> list[tuple[bool, Span]
 
 def _reconciled(text: str, base: list[Span], found: list[tuple[bool, Span]]) -> list[Span]:
     """Pattern spans plus tagged spans that pass their checks and overlap nothing better."""
-    taken = [(b, e) for _, b, e in base]
+    begins, ends = [], []  # of what is taken, apart from each other and in order
+    for _, b, e in sorted(base, key=lambda s: s[1]):
+        if ends and b < ends[-1]:
+            ends[-1] = max(ends[-1], e)
+        else:
+            begins.append(b)
+            ends.append(e)
     kept = list(base)
     for _, (kind, begin, end) in sorted(set(found), key=lambda x: (not x[0], x[1][1] - x[1][2], x[1])):
-        begin, end = max(begin, 0), min(end, len(text))
+        begin, end = min(max(begin, 0), len(text)), min(end, len(text))
         while begin < end and text[begin] in " ,;:":
             begin += 1
         while begin < end and text[end - 1] in " ,.;:":
@@ -205,8 +242,11 @@ def _reconciled(text: str, base: list[Span], found: list[tuple[bool, Span]]) ->
             good = re.fullmatch(r"[(+]?[0-9][0-9 ().-]*[0-9]", part)
         # digits beside a span would make it part of a longer number
         cut = (begin and text[begin - 1].isalnum()) or (end < len(text) and text[end].isalnum())
-        if good and not cut and passes(kind, part) and not any(b < end and begin < e for b, e in taken):
-            taken.append((begin, end))
+        place = bisect_right(ends, begin)
+        free = place == len(ends) or end <= begins[place]
+        if good and not cut and passes(kind, part) and free:
+            begins.insert(place, begin)
+            ends.insert(place, end)
             kept.append((kind, begin, end))
     return sorted(kept, key=lambda s: (KINDS.index(s[0]), s[1]))
 
@@ -219,10 +259,11 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span]
     found: dict[int, list] = {i: [] for i in coded}
     if coded:
         owner = np.concatenate([np.full(len(s), i) for i, s in starts.items()])
-        start, windows = np.concatenate(list(starts.values())), np.concatenate([_cut(coded[i], s) for i, s in starts.items()])
+        start, padded = np.concatenate(list(starts.values())), {i: _padded(c) for i, c in coded.items()}
         for k in range(0, len(start), 2048):
-            tags = tagger.tag(windows[k : k + 2048])
-            for i in np.unique(owner[k : k + 2048]).tolist():
+            here = np.unique(owner[k : k + 2048]).tolist()
+            tags = tagger.tag(np.concatenate([_cut(padded[i], start[k : k + 2048][owner[k : k + 2048] == i]) for i in here]))
+            for i in here:
                 own = owner[k : k + 2048] == i
                 found[i] += _tagged_spans(tags[own], start[k : k + 2048][own])
     return [(b, _reconciled(t, b, found[i]) if found.get(i) else b) for i, (t, b) in enumerate(zip(texts, base))]
