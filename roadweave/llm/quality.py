@@ -19,7 +19,7 @@ empty result, and other columns are carried along by :func:`filter_documents` on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadweave.llm.near_duplicates import sketches
-from roadweave.llm.stored import stored
+from roadweave.llm.stored import free_name, stored
 from roadweave.llm.words import LOWER, Hasher, blocks, find_words, mix, per_text, text_bytes
 
 #: Bins of a sketch, and how many of them are used in bands of which size.
@@ -212,17 +212,21 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_words")
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out of each text the lines listed with it."""
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for i, gone in enumerate(batch.column("removed_lines").to_pylist()):
-            if gone and texts[i]:
-                lines = texts[i].split("\n")
-                found = _measure(pa.array(lines), sketched=False)["lines"].to_pylist()
-                texts[i] = "\n".join(x for x, at in zip(lines, found) if not at or at[0]["line"] not in gone)
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["removed_lines"])
+def _line_cutter(listed: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leave out of each text the lines listed with it in a column that then goes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i, gone in enumerate(batch.column(listed).to_pylist()):
+                if gone and texts[i]:
+                    lines = texts[i].split("\n")
+                    found = _measure(pa.array(lines), sketched=False)["lines"].to_pylist()
+                    texts[i] = "\n".join(x for x, at in zip(lines, found) if not at or at[0]["line"] not in gone)
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([listed])
+
+    return cut
 
 
 def filter_documents(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -231,7 +235,8 @@ def filter_documents(docs: DataFrame, host: str = "source", limits: Limits = Lim
     Documents are told apart by `doc_id`, so rows that repeat one are judged together:
     they stay if one of them passes.
     """
+    number, listed = free_name("_id", docs), free_name("removed_lines", docs)
     judged = judge(measure(docs, host), limits).filter("kept")
-    verdict = judged.groupBy(F.col("doc_id").alias("_id")).agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("removed_lines", F.array().cast("array<long>"))))).alias("removed_lines"))
-    kept = docs.join(verdict, docs.doc_id.eqNullSafe(verdict._id)).drop("_id")
-    return kept.mapInArrow(_cut_batches, docs.schema)
+    verdict = judged.groupBy(F.col("doc_id").alias(number)).agg(F.array_distinct(F.flatten(F.collect_list(F.coalesce("removed_lines", F.array().cast("array<long>"))))).alias(listed))
+    kept = docs.join(verdict, docs.doc_id.eqNullSafe(verdict[number])).drop(number)
+    return kept.mapInArrow(_line_cutter(listed), docs.schema)

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadweave.llm.lexicon import spread
-from roadweave.llm.stored import stored
+from roadweave.llm.stored import free_name, stored
 from roadweave.llm.substrings import repeated_starts
 from roadweave.llm.words import IS_SPACE, Hasher, blocks, find_words, mix, text_bytes
 
@@ -269,14 +269,16 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     A character of which only some bytes are covered goes as a whole.
     """
 
+    key, listed = free_name("_key", docs), free_name("_ranges", docs)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, ranges in enumerate(batch.column("_ranges").to_pylist()):
+            for i, ranges in enumerate(batch.column(listed).to_pylist()):
                 if ranges:
                     texts[i] = _without(texts[i], ranges)
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["_ranges"])
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns([listed])
 
-    found = repeated_ranges(_keyed(docs.select("doc_id", F.col("text").cast("string"))), spaced=True).toDF("_key", "_ranges")
-    return docs.join(found, F.xxhash64(docs.doc_id, docs.text) == found._key, "left").drop("_key").mapInArrow(cut, docs.schema)
+    found = repeated_ranges(_keyed(docs.select("doc_id", F.col("text").cast("string"))), spaced=True).toDF(key, listed)
+    return docs.join(found, F.xxhash64(docs.doc_id, docs.text) == found[key], "left").drop(key).mapInArrow(cut, docs.schema)

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder that the session names."""
+"""Intermediate tables in the shared folder that the session names, and names of working columns."""
 
 from __future__ import annotations
 
@@ -19,3 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(name: str, df: DataFrame) -> str:
+    """A column name like the given one that the frame doesn't have, however it is capitalised."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -228,3 +228,14 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     counts = [quality.filter_documents(none), near_duplicates.drop_near_duplicates(none), repeated_text.remove_repeated_text(none), personal_data.mask_documents(none, personal_data.fit_tagger(none)), language.label_languages(none, language.fit(none)), language_model.score_documents(none, F.lit(True)), packing.pack_documents(none, packing.tokenizer_file("word_bpe_49k.json"))]
     assert [x.count() for x in counts] == [0] * len(counts)
+
+
+def test_stages_keep_columns_named_like_working_ones(spark):
+    """Extra columns keep their values, whatever they are called."""
+    rng = random.Random(8)
+    passage = " ".join(f"w{rng.randrange(1000)}" for _ in range(70))
+    rows = [(i, " ".join(str(rng.random()) for _ in range(80)) + "\n" + passage, "en", "host", f"a{i}", i, -i, str(i), i) for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _ID string, removed_lines long, _key long, _ranges string, band long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        frame = stage(spark, frame, "")
+        assert {r.doc_id: tuple(r)[4:] for r in frame.collect()} == {r[0]: r[4:] for r in rows}
