@@ -50,6 +50,21 @@ BUS_STOP = T.StructType(
     ]
 )
 
+_EDIT = [T.StructField("edit_id", T.LongType()), T.StructField("batch_id", T.LongType()), T.StructField("visible", T.BooleanType())]
+WAY_EDIT = T.StructType([*_EDIT, *OSM_WAY.fields])
+NODE_EDIT = T.StructType([*_EDIT, *OSM_NODE.fields])
+
+STOP_SIGHTING = T.StructType(
+    [
+        T.StructField("sighting_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("stop_id", T.LongType()),
+        T.StructField("geom", POINT),
+        T.StructField("object_value", T.StringType()),
+        T.StructField("seen_at", T.TimestampNTZType()),
+    ]
+)
+
 LAYER_FILE = T.StructType(
     [
         T.StructField("file_id", T.LongType()),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadweave import schemas
 
@@ -71,7 +72,7 @@ def scan_stops(raw_stops: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """The three conflation inputs read from one folder of Parquet tables."""
+    """The conflation inputs, and the edits delivered after them, read from one folder of Parquet tables."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -89,6 +90,18 @@ class Inputs:
     def raw_layer_files(self) -> DataFrame:
         return read_layer_file(self.spark, table_path(self.base_dir, "layer_file"))
 
+    def _raw(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(table_path(self.base_dir, name))
+
+    def raw_way_edits(self) -> DataFrame:
+        return self._raw("way_edit", schemas.WAY_EDIT)
+
+    def raw_node_edits(self) -> DataFrame:
+        return self._raw("node_edit", schemas.NODE_EDIT)
+
+    def raw_sightings(self) -> DataFrame:
+        return self._raw("stop_sighting", schemas.STOP_SIGHTING)
+
     def ways(self) -> DataFrame:
         return scan_ways(self.raw_ways())
 
