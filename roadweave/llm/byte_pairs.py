@@ -27,19 +27,21 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadweave.llm.words import blocks
+from roadweave.llm.lexicon import WordIds
+from roadweave.llm.words import IS_SPACE, Hasher, blocks, per_text, text_bytes
 
 #: How the public rank files want texts to be cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Cuts of a text handled at once.
 PART = 100_000
 #: Most cached transitions, verdicts on neighbours, and words; bounds a worker's memory.
-MOST_STEPS, MOST_SEAMS, MOST_WORDS = 400_000, 1_000_000, 400_000
+MOST_STEPS, MOST_SEAMS, MOST_WORDS = 600_000, 500_000, 100_000
 #: Longest word that is worth remembering.
 LONG_WORD = 40
 
@@ -50,6 +52,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+#: Bytes not put out yet, the last token before each position in them, and where a token can still begin.
+State = tuple[bytes, tuple[bytes, ...], tuple[int, ...]]
+
+
 class Transducer:
     """Finite-state machine of a set of merges, built as it is used."""
 
@@ -60,13 +66,12 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        # a state: the bytes not put out yet, and the last token before each position in them
-        self.states: list[tuple[bytes, tuple[bytes, ...]]] = []
-        self.numbers: dict[tuple[bytes, tuple[bytes, ...]], int] = {}
+        self.states: list[State] = []
+        self.numbers: dict[State, int] = {}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._number((b"", (b"",)))
+        self._number((b"", (b"",), (0,)))
 
-    def _number(self, state: tuple[bytes, tuple[bytes, ...]]) -> int:
+    def _number(self, state: State) -> int:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
@@ -102,26 +107,31 @@ class Transducer:
         return tuple(back[::-1])
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        held, last = self.states[state]
+        held, last, begins = self.states[state]
         if len(self.steps) >= MOST_STEPS:
             self._forget()
-            state = self._number((held, last))
-        held += bytes([byte])
-        n = len(held)
-        begin = next(i for i in range(n) if held[i:] in self.ranks and self._fits(last[i], held[i:]))
-        last += (held[begin:],)
-        # positions from which a longer token can still go on, and where their paths part
-        open_ends = [i for i in range(n + 1) if held[i:] in self.begun]
-        paths = []
-        for end in open_ends:
-            path = {end}
-            while end > 0:
-                end -= len(last[end])
-                path.add(end)
-            paths.append(path)
-        agreed = max(set.intersection(*paths))
-        out = self._path(last, 0, agreed)
-        found = self.steps[state << 8 | byte] = self._number((held[agreed:], last[agreed:])), out
+            state = self._number((held, last, begins))
+        held += bytes((byte,))
+        token, alive = b"", []
+        for i in begins:
+            tail = held[i:]
+            if not token and tail in self.ranks and self._fits(last[i], tail):
+                token = tail
+            if tail in self.begun:
+                alive.append(i)
+        last += (token,)
+        ends = {*alive, len(held)}
+        alive.append(len(held))
+        # go back from all places where a token can begin to where their paths meet
+        while len(ends) > 1:
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - len(last[end]))
+        agreed = ends.pop()
+        # the token before the first place matters only if one can begin there
+        before = last[agreed] if alive[0] == agreed else b""
+        rest = held[agreed:], (before, *last[agreed + 1 :]), tuple([i - agreed for i in alive])
+        found = self.steps[state << 8 | byte] = self._number(rest), self._path(last, 0, agreed)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -136,7 +146,7 @@ class Transducer:
             state, ready = step
             if ready:
                 out += ready
-        held, last = self.states[state]
+        held, last, _ = self.states[state]
         out += self._path(last, 0, len(held))
         return out
 
@@ -237,21 +247,53 @@ class Decoder:
         return "�" if held else ""
 
 
+#: Last bytes of white space beyond ASCII, in two or three bytes.
+_WIDE_SPACE = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_OTHER = ~_LETTER & (np.arange(256) < 128)
+
+
+def _units(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of parts that no match of the pattern leaves, and the text of each.
+
+    A match never runs from a character into white space behind it.
+    """
+    first = np.zeros(len(data), bool)
+    first[1:] = IS_SPACE[data[1:]] & (data[:-1] > 32)
+    wide = np.flatnonzero(first[1:] & (data[:-1] > 127)) + 1
+    two = data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
+    first[wide[np.isin(two, _WIDE_SPACE) | np.isin(data[wide - 3].astype(np.int64) << 16 | two, _WIDE_SPACE)]] = False
+    # nor does it hold a letter together with another ASCII character behind it
+    first[1:] |= _LETTER[data[:-1]] & _OTHER[data[1:]]
+    first[at[:-1][np.diff(at) > 0]] = True
+    start = np.flatnonzero(first)
+    return start, np.append(start[1:], len(data))[: len(start)], np.searchsorted(at, start, side="right") - 1
+
+
 @lru_cache(maxsize=1)
-def _coders(path: str) -> tuple[Encoder, dict[int, bytes], dict]:
+def _coders(path: str) -> tuple[WordIds, dict[int, bytes], dict]:
     """Encoder and decoding steps; kept between the tasks of a worker process."""
     ranks = read_ranks(path)
-    return Encoder(ranks), {rank: token for token, rank in ranks.items()}, {}
+    encoder = Encoder(ranks)
+    return WordIds(lambda parts: [encoder.encode(p.decode()) for p in parts]), {rank: token for token, rank in ranks.items()}, {}
+
+
+def _encoded(lexicon: WordIds, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts of a block, and where each text's ids begin and end."""
+    data, at = text_bytes(block.column("text"))
+    start, end, owner = _units(data, at)
+    ids, each = lexicon.of(data, start, end, Hasher(data).slices(start, end))
+    return ids, np.append(0, np.cumsum(per_text(each, owner, block.num_rows)))
 
 
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """The token ids of every document's whole text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _coders(ranks)[0]
         for block in blocks(batches):
-            ids = [encoder.encode(text or "") for text in block.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            ids, stop = _encoded(_coders(ranks)[0], block)
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(pa.array(stop, pa.int32()), pa.array(ids.astype(np.int32)))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -269,20 +311,31 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
 
+def _joined(table: pa.Array, ids: np.ndarray, stop: np.ndarray) -> list[memoryview]:
+    """For each text, the entries of its ids side by side."""
+    _, offsets, data = table.take(pa.array(ids)).buffers()
+    at, data = np.frombuffer(offsets, np.int64)[stop].tolist(), memoryview(data or b"")
+    return [data[a:b] for a, b in zip(at, at[1:])]
+
+
 def _digester(ranks: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens, steps = _coders(ranks)
+        lexicon, tokens, steps = _coders(ranks)
+        every = range(max(tokens) + 1)
+        written = pa.array([b"%d " % i for i in every], pa.large_binary())
+        # tokens that hold whole characters leave the decoder as it was, so their texts need no steps
+        alone = [Decoder(tokens, steps)._step(b"", i) if i in tokens else ("", b"") for i in every]
+        shown = pa.array([text.encode() for text, _ in alone], pa.large_binary())
+        split = np.array([bool(held) or "\ufffd" in text for text, held in alone])
         for block in blocks(batches):
-            rows = []
-            for doc_id, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
-                count, written, back, decoder = 0, hashlib.sha256(), hashlib.sha256(), Decoder(tokens, steps)
-                for ids in encoder.parts(text or ""):
-                    written.update((" " * bool(count) + " ".join(map(str, ids))).encode())
-                    back.update(decoder.feed(ids).encode())
-                    count += len(ids)
-                back.update(decoder.close().encode())
-                rows.append((doc_id, count, written.hexdigest(), back.hexdigest()))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            ids, stop = _encoded(lexicon, block)
+            back = _joined(shown, ids, stop)
+            cut = np.append(0, np.cumsum(split[ids]))[stop]
+            for i in np.flatnonzero(np.diff(cut)).tolist():
+                decoder = Decoder(tokens, steps)
+                back[i] = (decoder.feed(ids[stop[i] : stop[i + 1]].tolist()) + decoder.close()).encode()
+            columns = [block.column("doc_id"), pa.array(np.diff(stop)), *(pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string()) for texts in ([x[:-1] for x in _joined(written, ids, stop)], back))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest
 

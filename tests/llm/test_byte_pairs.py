@@ -34,6 +34,8 @@ def texts(ranks):
     out = [b"".join(rng.choice(tokens) for _ in range(rng.randint(1, 12))).decode(errors="ignore") for _ in range(1500)]
     out += ["".join(rng.choice("aabcdesst'") for _ in range(rng.randint(1, 60))) for _ in range(500)]
     out += ["".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(128, 2048), rng.randrange(2048, 0xD800), rng.randrange(0x10000, 0x20000)])) for _ in range(20)) for _ in range(500)]
+    spaces = " \t\n\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b\u2010"
+    out += ["".join(rng.choice(spaces + "aé,1") for _ in range(30)) for _ in range(500)]
     return [*out, "", " ", "\n \t\n", "a" * 3000, " " * 3000 + "x", "-" * 3001, "<|endoftext|>", "it's " * 60_000]
 
 
@@ -52,7 +54,7 @@ def test_ids_equal_the_library(ranks, library, texts, monkeypatch):
 def test_little_is_held_back(ranks):
     machine = byte_pairs.Transducer(ranks)
     machine.encode(random.Random(1).randbytes(3000).hex().encode())
-    assert max(len(held) for held, _ in machine.states) <= max(map(len, ranks))
+    assert max(len(held) for held, *_ in machine.states) <= max(map(len, ranks))
 
 
 def test_decoding_in_parts(ranks):
