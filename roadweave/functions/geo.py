@@ -85,34 +85,6 @@ def ground_length(line: Column) -> Column:
     )
 
 
-def project_on_segment(
-    plon: Column, plat: Column, alon: Column, alat: Column, blon: Column, blat: Column,
-    scaled: bool = True,
-) -> tuple[Column, Column]:
-    """Foot of the perpendicular from P onto segment AB, clamped to its ends.
-
-    With ``scaled`` the projection is made in the ground metric at P's latitude;
-    without it, in plain degrees.  A clamped foot is exactly A or B, and a
-    zero-length segment gives A.  For large frames prefer
-    :func:`with_segment_projection`, which stages the same arithmetic.
-    """
-    if scaled:
-        kx, ky = metres_per_degree(plat)
-    else:
-        kx = ky = F.lit(1.0)
-    ux = (alon - plon) * kx
-    uy = (alat - plat) * ky
-    vx = (blon - alon) * kx
-    vy = (blat - alat) * ky
-    vv = vx * vx + vy * vy
-    t = F.when(vv > 0, -(ux * vx + uy * vy) / F.when(vv > 0, vv).otherwise(F.lit(1.0))).otherwise(
-        F.lit(0.0)
-    )
-    flon = F.when(t <= 0, alon).when(t >= 1, blon).otherwise(alon + t * (blon - alon))
-    flat = F.when(t <= 0, alat).when(t >= 1, blat).otherwise(alat + t * (blat - alat))
-    return flon, flat
-
-
 def with_segment_projection(
     df: DataFrame,
     px: str, py: str, ax: str, ay: str, bx: str, by: str,
@@ -159,37 +131,6 @@ def with_segment_projection(
     return s5.drop(*names)
 
 
-def nearest_on_line(p: Column, line: Column, scaled: bool = True) -> Column:
-    """Nearest point of ``line`` to point ``p``: struct(d, idx, foot).
-
-    ``d`` is the ground distance in metres when ``scaled``, else the squared
-    distance in plain degrees.  Ties go to the lowest segment index, i.e. the
-    first such point along the line.  A one-point line gives that point.
-    Suited to small frames; large ones use the staged segment rows of
-    :mod:`roadweave.operators.spatial`.
-    """
-
-    def seg(i):
-        a = line[i]
-        b = line[i + 1]
-        flon, flat = project_on_segment(p.lon, p.lat, a.lon, a.lat, b.lon, b.lat, scaled)
-        if scaled:
-            d = ground_distance(p.lon, p.lat, flon, flat)
-        else:
-            dx = flon - p.lon
-            dy = flat - p.lat
-            d = dx * dx + dy * dy
-        return F.struct(d.alias("d"), i.alias("idx"), point(flon, flat).alias("foot"))
-
-    single = line[0]
-    if scaled:
-        d0 = ground_distance(p.lon, p.lat, single.lon, single.lat)
-    else:
-        d0 = (single.lon - p.lon) * (single.lon - p.lon) + (single.lat - p.lat) * (single.lat - p.lat)
-    one = F.struct(d0.alias("d"), F.lit(0).alias("idx"), point(single.lon, single.lat).alias("foot"))
-    return F.when(F.size(line) >= 2, F.array_min(F.transform(_segments(line), seg))).otherwise(one)
-
-
 def search_box(p: Column, radius_m: float) -> dict[str, Column]:
     """Longitude/latitude box holding every point within ``radius_m`` of ``p``."""
     kx, ky = metres_per_degree(p.lat)
@@ -206,8 +147,3 @@ def search_box(p: Column, radius_m: float) -> dict[str, Column]:
 def round_half_even(x: Column) -> Column:
     """Round to a whole number, halves to even, as SQL's float-to-int cast does."""
     return F.rint(x).cast("int")
-
-
-def line_text(line: Column) -> Column:
-    """GeoJSON coordinate text of a line: ``[[lon,lat],...]``."""
-    return F.to_json(F.transform(line, lambda q: F.array(q.lon, q.lat)))

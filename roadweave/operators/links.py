@@ -216,7 +216,7 @@ def attach_way_tags(links: DataFrame, ways: DataFrame) -> DataFrame:
 def enforce_link_integrity(links: DataFrame, network_nodes_df: DataFrame) -> DataFrame:
     """Keep links whose both end nodes are network vertices (two semi-joins).
 
-    Links built by :func:`build_link_rows` already satisfy this (cut points are
+    Links built by this module already satisfy this (cut points are
     known ends or flagged pairs, and whole-way links require known ends), so
     the pipeline does not pay for these joins; this operator is for links from
     elsewhere.
@@ -284,10 +284,3 @@ def end_nodes(flagged: DataFrame) -> DataFrame:
         "geom",
     )
     return rows.filter(F.col("split").isNotNull()).dropDuplicates(["way_id", "node_id", "split"])
-
-
-def build_link_rows(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT) -> DataFrame:
-    """Final links of ``mode`` with ids and tags (``links`` table columns)."""
-    flagged = flag_occurrences(located_occurrences(ways, nodes), mode)
-    tagged = attach_way_tags(unnumbered_links(flagged, mode), ways)
-    return assign_link_ids(tagged).select(*schemas.LINK_COLUMNS)

@@ -139,27 +139,6 @@ def min_distance_per_stop(distances: DataFrame) -> DataFrame:
     return distances.groupBy("sign_id").agg(F.min("dist_cm").alias("min_dist"))
 
 
-def nearest_links(distances: DataFrame, mode: str = COMPAT) -> DataFrame:
-    """Per stop, its nearest candidates.
-
-    ``compat`` keeps every link at the smallest rounded distance (ties kept).
-    ``corrected`` keeps one: the smallest distance, then the lowest link id --
-    a combinable ``min`` over (distance, link) per stop, so no window is needed.
-    """
-    if mode == COMPAT:
-        w = Window.partitionBy("sign_id")
-        return (
-            distances.withColumn("_m", F.min("dist_cm").over(w))
-            .filter(F.col("dist_cm") == F.col("_m"))
-            .select("link_id", "geometry", "sign_id", "dist_cm")
-        )
-    best = distances.groupBy("sign_id").agg(F.min(F.struct("dist_cm", "link_id")).alias("_b")).select(
-        "sign_id", F.col("_b.dist_cm").alias("dist_cm"), F.col("_b.link_id").alias("link_id")
-    )
-    geom = distances.select("sign_id", "link_id", "geometry")
-    return best.join(geom, ["sign_id", "link_id"]).select("link_id", "geometry", "sign_id", "dist_cm")
-
-
 def match_candidates(stops: DataFrame, links: DataFrame, mode: str, radius_m: float = RADIUS_M, cell_deg: float = spatial.DEFAULT_CELL_DEG) -> DataFrame:
     """Candidate pairs with stored distance, before the geometry join.
 

@@ -145,23 +145,6 @@ def split_nodes(ways: DataFrame, mode: str = COMPAT) -> DataFrame:
     return flagged.select("way_id", "node_id").distinct().withColumn("split", F.lit(True))
 
 
-def end_nodes(ways: DataFrame, nodes: DataFrame, mode: str = COMPAT) -> DataFrame:
-    """The end_nodes stage table: split pairs and way ends, flagged, with positions.
-
-    A pair that is both split and an end appears twice, once per flag.  Pairs
-    whose node is not in ``nodes`` are dropped.
-    """
-    flagged = split_nodes(ways, mode)
-    ends = terminal_nodes(ways).withColumn("split", F.lit(False))
-    pairs = flagged.unionByName(ends).distinct()
-    return pairs.join(nodes, "node_id", "inner").select("way_id", "node_id", "split", "geom")
-
-
-def network_nodes(end_nodes_df: DataFrame) -> DataFrame:
-    """The new_nodes stage table: distinct vertices of the link network."""
-    return end_nodes_df.groupBy("node_id").agg(F.min("geom").alias("geom"))
-
-
 def repeated_nodes(ways: DataFrame) -> DataFrame:
     """Nodes a way visits more than once (ring closures included), with visit count."""
     return (
