@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadweave import COMPAT, CORRECTED, schemas
 from roadweave.operators import graph
 from roadweave.operators import links as L
-from roadweave.operators import topology
+from roadweave.operators import streets, topology
 from roadweave.plans import conflate as C
 from roadweave.session import run_root
 from roadweave.sources.stage import replace_table
@@ -375,3 +375,8 @@ def approx_link_length_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     return per_class.select(
         "highway", "links", F.explode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("length_m"))).alias("_z")
     ).select("highway", F.col("_z.q").alias("q"), "links", F.col("_z.length_m").alias("length_m"))
+
+
+def whole_streets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streets from junction to junction, however often their way or tags change."""
+    return streets.whole_streets(_build(spark, base_dir, CORRECTED)["links"])
