@@ -25,6 +25,8 @@ WGS84_A = 6378137.0
 WGS84_F = 1.0 / 298.257223563
 WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 _RAD = math.pi / 180.0
+# Mean radius, metres.
+EARTH_RADIUS = 6371008.8
 
 
 def point(lon: Column, lat: Column) -> Column:
@@ -48,6 +50,35 @@ def ground_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> C
     return F.sqrt(dx * dx + dy * dy)
 
 
+def sphere_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Metres between two points of a sphere with the Earth's mean radius; within 0.6 % at any distance."""
+    up = F.sin(F.radians(lat2 - lat1) / 2)
+    across = F.sin(F.radians(lon2 - lon1) / 2)
+    h = up * up + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * across * across
+    return F.lit(2 * EARTH_RADIUS) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def with_far_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, name: str) -> DataFrame:
+    """Add ``name``: metres between two points at any distance, within 0.01 %.
+
+    Up to 20 km this is :func:`ground_distance`.  Beyond, it is Lambert's formula: the arc between
+    the points on a sphere, at reduced latitudes, corrected for the flattening.  Shared terms
+    are columns of their own for a moment, as in :func:`with_segment_projection`.
+    """
+    c = F.col
+    reduced = lambda lat: F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(c(lat))))
+    s1 = df.select("*", ground_distance(c(lon1), c(lat1), c(lon2), c(lat2)).alias("_near"), reduced(lat1).alias("_b1"), reduced(lat2).alias("_b2"))
+    across = F.pow(F.sin(F.radians(c(lon2) - c(lon1)) / 2), F.lit(2))
+    up = F.pow(F.sin((c("_b2") - c("_b1")) / 2), F.lit(2))
+    # kept off 0 and 1, by which is divided below
+    s2 = s1.select("*", F.greatest(F.lit(1e-30), F.least(F.lit(1 - 1e-12), up + F.cos("_b1") * F.cos("_b2") * across)).alias("_h"))
+    s3 = s2.select("*", (2 * F.asin(F.sqrt("_h"))).alias("_arc"), ((c("_b1") + c("_b2")) / 2).alias("_mean"), ((c("_b2") - c("_b1")) / 2).alias("_half"))
+    x = (c("_arc") - F.sin("_arc")) * F.pow(F.sin("_mean") * F.cos("_half"), F.lit(2)) / (1 - c("_h"))
+    y = (c("_arc") + F.sin("_arc")) * F.pow(F.cos("_mean") * F.sin("_half"), F.lit(2)) / c("_h")
+    far = F.lit(WGS84_A) * (c("_arc") - F.lit(WGS84_F / 2) * (x + y))
+    return s3.select(*df.columns, F.when(c("_near") < 20_000, c("_near")).otherwise(far).alias(name))
+
+
 def planar_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Straight-line distance in plain degrees, as ``sqrt(dlon^2 + dlat^2)``."""
     dx = lon2 - lon1

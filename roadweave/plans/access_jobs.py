@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadweave import COMPAT, CORRECTED
 from roadweave.operators import matching as M
-from roadweave.operators import placing, shortest
+from roadweave.operators import nearest_road, placing, shortest
 from roadweave.plans import conflate as C
 from roadweave.plans.matching_jobs import stored_network
 from roadweave.sources.tables import Inputs
@@ -42,3 +42,20 @@ def distance_to_nearest_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     places = stops.select(F.col("sign_id").alias("place"), ends.alias("_e")).select("_e.node_id", "_e.m", "place")
     steps = links.select(F.col("ref_node_id").alias("a"), F.col("non_ref_node_id").alias("b"), (F.col("length_cm") / 100).alias("m"))
     return shortest.nearest_places(steps, places).withColumnRenamed("place", "sign_id")
+
+
+def stops_on_nearest_roads(links: DataFrame, stops: DataFrame) -> DataFrame:
+    """The nearest of ``links`` for every stop, with no limit on distance.
+
+    Of links that are equally near within a centimetre, the lowest way and end nodes win.
+    """
+    near = nearest_road.near_lines(stops, links).join(links.select("link_id", "way_id", "ref_node_id", "non_ref_node_id"), "link_id")
+    least = F.min("distance_m").alias("distance_m")
+    road = F.min(F.struct("way_id", "ref_node_id", "non_ref_node_id")).alias("_r")
+    return near.groupBy("sign_id").agg(least, road).select("sign_id", "distance_m", "_r.*")
+
+
+def nearest_road_any_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stop's nearest eligible road however far away, to place or reject stops beyond the usual search."""
+    links = stored_network(spark, base_dir, CORRECTED)["links"]
+    return stops_on_nearest_roads(C.eligible_roads(links, CORRECTED), Inputs(spark, base_dir).stops())
