@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadweave.functions import geo
-from roadweave.operators import spatial
+from roadweave.operators import clusters, spatial
 from roadweave.operators import topology as T
 from roadweave.sources.tables import Inputs
 
@@ -16,6 +16,10 @@ NEARBY_M = 30.0
 STALE_DAYS = 365
 # Grid cell for nearby signs: about 75 m x 110 m at mid latitudes.
 SIGN_CELL_DEG = 0.001
+# Observations this near each other show the same sign, metres ...
+SAME_SIGN_M = 2.0
+# ... if so many lie together.
+MIN_SEEN = 3
 
 
 def signs_left_behind(detections: DataFrame, radius_m: float = NEARBY_M, min_days: int = STALE_DAYS) -> DataFrame:
@@ -106,3 +110,31 @@ def missing_junctions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places where ways cross without a common node: bridges, or junctions to be mapped."""
     src = Inputs(spark, base_dir)
     return crossings_without_node(src.ways(), src.nodes())
+
+
+def merged_signs(detections: DataFrame, sightings: DataFrame, radius_m: float = SAME_SIGN_M, min_seen: int = MIN_SEEN) -> DataFrame:
+    """One row per physical sign, from all observations of signs under whatever ids.
+
+    ``stop_ids`` are the ids it was given, ``lon, lat`` the mean of its observed positions.  Repeated rows
+    of a detection or sighting count once.  Places seen fewer than ``min_seen`` times give no sign.
+    """
+    key = lambda kind, c: F.struct(F.lit(kind).alias("kind"), F.col(c).alias("number")).alias("id")
+    first = detections.groupBy("stop_id").agg(F.min("geom").alias("geom"), F.max(F.greatest("first_seen_at", "last_seen_at")).alias("seen_at"))
+    later = sightings.groupBy("sighting_id").agg(F.min("stop_id").alias("stop_id"), F.min("geom").alias("geom"), F.max("seen_at").alias("seen_at"))
+    seen = first.select(key("detection", "stop_id"), "stop_id", "geom", "seen_at").unionByName(
+        later.select(key("sighting", "sighting_id"), "stop_id", "geom", "seen_at")
+    )
+    grouped = seen.join(clusters.dense_groups(seen.select("id", "geom"), radius_m, min_seen), "id")
+    return grouped.groupBy("group").agg(
+        F.sort_array(F.collect_set("stop_id")).alias("stop_ids"),
+        F.count("id").alias("observations"),
+        F.avg("geom.lon").alias("lon"),
+        F.avg("geom.lat").alias("lat"),
+        F.max("seen_at").alias("last_seen_at"),
+    ).drop("group")
+
+
+def physical_signs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The signs that stand at the roadside, each once, from detections and later sightings."""
+    src = Inputs(spark, base_dir)
+    return merged_signs(src.raw_stops(), src.raw_sightings())
