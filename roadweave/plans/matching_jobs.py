@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadweave import COMPAT, CORRECTED, schemas
 from roadweave.functions import geo
 from roadweave.operators import matching as M
-from roadweave.operators import spatial
+from roadweave.operators import nearest_road, spatial
 from roadweave.plans import conflate as C
 from roadweave.session import run_root
 from roadweave.sources.stage import replace_table
@@ -21,8 +21,6 @@ from roadweave.sources.tables import Inputs
 
 # Wider search used to explain why a stop found no road, metres.
 WIDE_RADIUS_M = 500.0
-# Grid cell for the wide search: about 370 m x 555 m at mid latitudes.
-WIDE_CELL_DEG = 0.005
 # Two detections closer than this are taken as one sign seen twice, metres.
 TWIN_MAX_M = 1.0
 # Grid cell for the twin search: about 7 m x 11 m.
@@ -217,8 +215,8 @@ def match_summary_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_stop_nearest_road(spark: SparkSession, base_dir: str, wide_m: float = WIDE_RADIUS_M) -> DataFrame:
     """For each unmatched stop, the nearest matchable road within ``wide_m``.
 
-    The wide search reuses the grid join with a coarser cell; per stop the
-    nearest link wins, the lowest way id on an exact tie.
+    Only roads about as near as the nearest are measured, however wide the search.
+    The lowest way id wins an exact tie.
     """
     src = Inputs(spark, base_dir)
     stops = src.stops()
@@ -226,7 +224,7 @@ def unmatched_stop_nearest_road(spark: SparkSession, base_dir: str, wide_m: floa
     roads = C.eligible_roads(links, COMPAT)
     matches = _match(spark, base_dir, COMPAT, links)
     missed = stops.join(matches.select("sign_id"), "sign_id", "left_anti")
-    near = spatial.points_near_lines(missed, roads, wide_m, WIDE_CELL_DEG)
+    near = nearest_road.near_lines(missed, roads).filter(F.col("distance_m") <= F.lit(float(wide_m)))
     best = (
         near.join(roads.select("link_id", "way_id"), "link_id")
         .groupBy("sign_id")
