@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadweave import COMPAT, CORRECTED, schemas
-from roadweave.operators import graph
+from roadweave.operators import critical, graph
 from roadweave.operators import links as L
 from roadweave.operators import streets, topology
 from roadweave.plans import conflate as C
@@ -380,3 +380,9 @@ def approx_link_length_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 def whole_streets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streets from junction to junction, however often their way or tags change."""
     return streets.whole_streets(_build(spark, base_dir, CORRECTED)["links"])
+
+
+def critical_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links whose loss would cut places off, with the number of nodes on the smaller side."""
+    links = _build(spark, base_dir, CORRECTED)["links"]
+    return critical.critical_links(links).join(links, "link_id").select("way_id", "ref_node_id", "non_ref_node_id", "geometry", "nodes_cut_off")
