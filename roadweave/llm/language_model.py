@@ -17,7 +17,8 @@ stored in steps of two bytes.
 
 A few words make up much of any text.  Words above a fixed share of all tokens, of which
 there can only be so many, are split over tasks by the word before; their counts are sent
-along.  Texts travel as blocks of sorted distinct pairs with the documents that hold them.
+along.  Pairs above that share consist of two such words.  They are split once more, by the
+block of texts they stand in, and their counts are sent along too.  Texts travel as blocks of sorted distinct pairs with the documents that hold them.
 
 Every text ends with an end token, which also stands before its first word.  Null texts
 count as empty.  Repeated rows are scored one by one, and an empty table gives no rows.
@@ -44,7 +45,7 @@ from roadweave.llm.words import LOWER, Hasher, blocks, find_words, mix, text_byt
 END = np.uint64(0xE4D)
 #: Weight of the single-word distribution, in tokens.
 PRIOR = 2000.0
-#: Words with a larger share of the tokens are split; at most the inverse can be.
+#: Words and pairs with a larger share of the tokens are split; at most the inverse of each can be.
 SPLIT_SHARE = 1 / 1000
 #: Tokens per task of the shuffle, and most tokens in a block of texts.
 TASK_TOKENS, BLOCK_TOKENS = 2_000_000, 1_000_000
@@ -53,13 +54,19 @@ CONTEXT_BITS = np.uint64(40)
 
 @dataclass
 class Corpus:
-    """Token counts of the training texts; `words` and `counts` list the words to split."""
+    """Token counts of the training texts; `words` and `counts` list the words to split.
+
+    `pair_words`, `pair_contexts` and `pair_counts` list the pairs to split.
+    """
 
     tokens: int
     distinct: int
     words: np.ndarray
     counts: np.ndarray
     shards: int
+    pair_words: np.ndarray
+    pair_contexts: np.ndarray
+    pair_counts: np.ndarray
 
     @property
     def weight(self) -> float:
@@ -74,6 +81,19 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(Hasher(LOWER[data]).slices(w.start, w.end), ends, END), np.insert(w.text, ends, np.arange(len(column)))
 
 
+def _contexts(word: np.ndarray) -> np.ndarray:
+    """What is kept of the word before each token; before the first stands the end of another text."""
+    return mix(np.append(END, word[:-1])) >> (np.uint64(64) - CONTEXT_BITS)
+
+
+def _places(values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each asked value in sorted values, and whether it is there."""
+    if not len(values):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    at = np.minimum(np.searchsorted(values, asked), len(values) - 1)
+    return at, values[at] == asked
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
 
@@ -90,6 +110,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def _count_pairs(words: np.ndarray, contexts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the pairs of given words and contexts, numbered row by row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(words) * len(contexts), np.int64)
+        for block in blocks(batches):
+            word = _tokens(block.column("text"))[0]
+            (row, known), (column, common) = _places(words, word), _places(contexts, _contexts(word))
+            both = known & common
+            total += np.bincount(row[both] * len(contexts) + column[both], minlength=len(total))
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
+
+    return count
+
+
 def count_corpus(docs: DataFrame, training: Column) -> Corpus:
     """Count the tokens of all training texts."""
     rows = docs.filter(training).select(F.col("text").cast("string"))
@@ -98,7 +134,13 @@ def count_corpus(docs: DataFrame, training: Column) -> Corpus:
     frequent = words.filter(F.col("n") > tokens * SPLIT_SHARE).collect()
     word, n = (np.array([r[k] for r in frequent], np.int64) for k in ("word", "n"))
     order = np.argsort(word.view(np.uint64))
-    return Corpus(tokens, distinct, word.view(np.uint64)[order], n[order], max(1, -(-tokens // TASK_TOKENS)))
+    word, n = word.view(np.uint64)[order], n[order]
+    contexts = np.unique(mix(word) >> (np.uint64(64) - CONTEXT_BITS))
+    pairs = rows.mapInArrow(_count_pairs(word, contexts), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    common = pairs.filter(F.col("n") > tokens * SPLIT_SHARE).collect() if len(word) else []
+    pair, together = (np.array([r[k] for r in common], np.int64) for k in ("pair", "n"))
+    row, column = np.divmod(pair, max(1, len(contexts)))
+    return Corpus(tokens, distinct, word, n, max(1, -(-tokens // TASK_TOKENS)), word[row], contexts[column], together)
 
 
 BLOCK = "shard int, block long, docs binary, words binary, contexts_of binary, context_low binary, context_high binary, held_by binary, holders binary"
@@ -106,15 +148,17 @@ BLOCK = "shard int, block long, docs binary, words binary, contexts_of binary, c
 
 def _split(corpus: Corpus) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Deal out the pairs of each block of texts by their second word."""
+    common_pairs = np.sort(mix(corpus.pair_words + corpus.pair_contexts))
 
     def packed(doc_id: pa.Array, training: np.ndarray, word: np.ndarray, text: np.ndarray, number: int) -> pa.RecordBatch:
-        before = np.append(END, word[:-1])  # the end token of the text before stands for the start
-        context = mix(before) >> (np.uint64(64) - CONTEXT_BITS)
-        shard = mix(word) % np.uint64(corpus.shards)
-        if len(corpus.words):
-            at = np.minimum(np.searchsorted(corpus.words, word), len(corpus.words) - 1)
-            many = corpus.words[at] == word
-            shard[many] = mix(word[many] + context[many]) % np.uint64(corpus.shards)
+        context = _contexts(word)
+        shard = mix(word)
+        many = _places(corpus.words, word)[1]
+        pair = mix(word[many] + context[many])
+        common = _places(common_pairs, pair)[1]
+        pair[common] = mix(pair[common] + np.uint64(number))
+        shard[many] = pair
+        shard %= np.uint64(corpus.shards)
         order = np.lexsort((context, word, shard))
         shard, word, context = shard[order], word[order], context[order]
         holder = (text[order] * 2 + training[text[order]]).astype(np.uint32)
@@ -124,15 +168,14 @@ def _split(corpus: Corpus) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         held_by = np.diff(np.append(pairs, len(word))).astype(np.uint32)
         contexts_of = np.diff(np.append(np.searchsorted(pairs, words), len(pairs))).astype(np.uint32)
         rows = []
-        for k in range(corpus.shards):
-            a, b = np.searchsorted(shard, [k, k + 1])
+        for k in np.union1d(shard, np.zeros(1, np.uint64)).tolist():  # the first shard also gets the documents
+            a, b = np.searchsorted(shard, np.array([k, k + 1], np.uint64))
             p, q = np.searchsorted(pairs, [a, b])
             w, x = np.searchsorted(words, [a, b])
-            if a < b or k == 0:
-                documents = np.stack([np.asarray(doc_id.fill_null(0)), np.asarray(doc_id.is_null()), training, np.bincount(text, minlength=len(training))]) if k == 0 else np.zeros(0)
-                mine = context[pairs[p:q]]
-                parts = documents.astype(np.int64), word[words[w:x]], contexts_of[w:x], mine.astype(np.uint32), (mine >> np.uint64(32)).astype(np.uint8), held_by[p:q], holder[a:b]
-                rows.append([k, number, *(v.tobytes() for v in parts)])
+            documents = np.stack([np.asarray(doc_id.fill_null(0)), np.asarray(doc_id.is_null()), training, np.bincount(text, minlength=len(training))]) if k == 0 else np.zeros(0)
+            mine = context[pairs[p:q]]
+            parts = documents.astype(np.int64), word[words[w:x]], contexts_of[w:x], mine.astype(np.uint32), (mine >> np.uint64(32)).astype(np.uint8), held_by[p:q], holder[a:b]
+            rows.append([k, number, *(v.tobytes() for v in parts)])
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int64()), *((x.split()[0], pa.binary()) for x in BLOCK.split(", ")[2:])])
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
@@ -161,15 +204,17 @@ class PairTrie:
     """Counts of words, and below each word smoothed probabilities by the word before."""
 
     def __init__(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, corpus: Corpus, folder: Path):
-        known, place = np.unique(word, return_inverse=True)
+        known = np.union1d(word, corpus.words)
+        place = np.searchsorted(known, word)
         counts = np.bincount(place, weights=n, minlength=len(known)).astype(np.int64)
+        counts[np.searchsorted(known, corpus.words)] = corpus.counts  # other tasks count these as well
         self.words = Rising(known, folder, "words")
-        if len(corpus.words):  # words that other tasks count as well
-            at = np.minimum(np.searchsorted(corpus.words, known), len(corpus.words) - 1)
-            counts = np.where(corpus.words[at] == known, corpus.counts[at], counts)
         self.counts = mapped(folder, "counts", counts)
-        pair, place = np.unique((place.astype(np.uint64) << CONTEXT_BITS) | context, return_inverse=True)
-        together = np.bincount(place, weights=n, minlength=len(pair))
+        common = (np.searchsorted(known, corpus.pair_words).astype(np.uint64) << CONTEXT_BITS) | corpus.pair_contexts
+        seen = (place.astype(np.uint64) << CONTEXT_BITS) | context
+        pair = np.union1d(seen, common)
+        together = np.bincount(np.searchsorted(pair, seen), weights=n, minlength=len(pair))
+        together[np.searchsorted(pair, common)] = corpus.pair_counts
         single = PRIOR * (counts[(pair >> CONTEXT_BITS).astype(np.int64)] + 0.5) / corpus.weight
         gain = np.log10(1 + together / single)
         self.step = max(float(gain.max(initial=0)), 1e-9) / 65535

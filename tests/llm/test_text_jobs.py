@@ -188,6 +188,24 @@ def test_language_model_scores(docs, texts):
         assert r.score == pytest.approx(sum(np.log10((pairs[u, x] + m * share[x]) / (single[u] + m)) for u, x in zip([None, *tokens[i]], tokens[i])), rel=1e-3)
 
 
+def test_common_pairs_are_split_over_tasks(spark, monkeypatch):
+    """One pair makes up half of all tokens; scores don't depend on the number of tasks."""
+    rows = [(i, "to be " * 200 + f"or not {i}") for i in range(300)] + [(300, "be to to"), (301, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(16, "doc_id")
+    training = F.col("doc_id") % 3 != 0
+    whole = by_id(language_model.score_documents(frame, training))
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 10_000)
+    corpus = language_model.count_corpus(frame, training)
+    assert corpus.shards == 9
+    assert sorted(corpus.pair_counts)[-2:] == [200 * 199, 200 * 200]
+    dealt = frame.withColumn("training", training).mapInArrow(language_model._split(corpus), language_model.BLOCK)
+    loads = [r.n for r in dealt.groupBy("shard").agg(F.sum(F.length("holders") / 4).alias("n")).collect()]
+    assert max(loads) < 0.4 * sum(loads) and len(loads) > 6
+    for i, r in by_id(language_model.score_documents(frame, training)).items():
+        assert (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
+        assert (r.base_score, r.score) == pytest.approx((whole[i].base_score, whole[i].score), rel=1e-3)
+
+
 def test_mixed_language_spans(spark):
     rows = [(1, "the thing and that other thing with them", "en"), (2, "der das und ein schloss mit burg", "de"), (3, "это русский текст", "ru")]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
