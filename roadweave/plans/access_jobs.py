@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadweave import COMPAT, CORRECTED
 from roadweave.operators import matching as M
-from roadweave.operators import nearest_road, placing, shortest
+from roadweave.operators import nearest_road, placing, shortest, traps
 from roadweave.plans import conflate as C
 from roadweave.plans.matching_jobs import stored_network
 from roadweave.sources.tables import Inputs
@@ -59,3 +59,10 @@ def nearest_road_any_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stop's nearest eligible road however far away, to place or reject stops beyond the usual search."""
     links = stored_network(spark, base_dir, CORRECTED)["links"]
     return stops_on_nearest_roads(C.eligible_roads(links, CORRECTED), Inputs(spark, base_dir).stops())
+
+
+def oneway_traps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Road nodes that vehicles can enter but not leave, or leave but not enter, because of one-way tags."""
+    roads = M.filter_roads(stored_network(spark, base_dir, CORRECTED)["links"])
+    oneway = F.coalesce(F.col("oneway") == M.ONEWAY_YES, F.lit(False)).alias("oneway")
+    return traps.oneway_traps(roads.select(F.col("ref_node_id").alias("a"), F.col("non_ref_node_id").alias("b"), oneway))
