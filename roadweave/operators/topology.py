@@ -91,15 +91,19 @@ def node_roles(occ: DataFrame) -> DataFrame:
     ``min_int_way`` / ``max_int_way``: smallest and largest way it is interior
     in; they differ exactly when two different ways hold it inside.
     ``int_count``: interior occurrences over all ways.
+
+    Spark estimates the size of exploded node lists as if each had one entry, and
+    would broadcast these rows, one per node of the extract, so a merge join is asked for.
     """
     is_int = ~F.col("is_end")
-    return occ.groupBy("node_id").agg(
+    roles = occ.groupBy("node_id").agg(
         F.max(is_int.cast("int")).cast("boolean").alias("any_int"),
         F.max(F.col("is_end").cast("int")).cast("boolean").alias("any_end"),
         F.min(F.when(is_int, F.col("way_id"))).alias("min_int_way"),
         F.max(F.when(is_int, F.col("way_id"))).alias("max_int_way"),
         F.count(F.when(is_int, F.lit(1))).alias("int_count"),
     )
+    return roles.hint("merge")
 
 
 def occurrence_split(mode: str) -> Column:

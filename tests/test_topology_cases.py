@@ -3,7 +3,9 @@
 import pytest
 
 from roadweave import COMPAT, CORRECTED
+from roadweave.operators import topology
 from roadweave.plans import conflate as C
+from roadweave.sources.stage import replace_table
 from tests.cases import grid_node, link_shapes, numbered_nodes, ways_df
 
 POSITIONS = {n: grid_node(n) for n in range(1, 7)}
@@ -70,3 +72,14 @@ def test_compat_lengths_are_degrees_times_100(spark):
     links = C.build_links(ways_df(spark, [[1, 2]]), numbered_nodes(spark), COMPAT)["links"].collect()
     (a, b) = grid_node(1), grid_node(2)
     assert links[0].length_cm == pytest.approx(100 * ((b[0] - a[0]) ** 2 + (b[1] - a[1]) ** 2) ** 0.5, rel=1e-12)
+
+
+@pytest.mark.parametrize("find", [topology.t_junctions, topology.crossings, topology.split_nodes])
+def test_node_roles_are_not_sent_to_the_driver(spark, find, tmp_path):
+    """A few ways can hold any number of nodes, so their roles are joined without a broadcast."""
+    ways = replace_table(ways_df(spark, [list(range(1, 2001)), [5, 3000], [3001, 7, 3002]]), str(tmp_path / "ways"))
+    found = find(ways)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = {topology.t_junctions: {(2, 5)}, topology.crossings: {(1, 7), (3, 7)}}
+    rows = {(r.way_id, r.node_id) for r in found.collect()}
+    assert rows == expected.get(find, {(2, 5), (1, 7), (3, 7)})
