@@ -245,9 +245,8 @@ def assign_link_ids(links: DataFrame, buckets: int = ID_BUCKETS, keep_positions:
         "length_cm", "geometry",
     )
     numbered = keyed.withColumn("_rn", F.row_number().over(order))
-    # Counted from the numbered rows, so both branches share one shuffle and
-    # the links are computed once.
-    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
+    # A plain count shuffles one row per bucket and task, not the links again.
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
         F.coalesce(

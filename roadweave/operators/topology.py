@@ -88,9 +88,8 @@ def node_roles(occ: DataFrame) -> DataFrame:
     """Per node id: how it is used across all ways.
 
     ``any_int`` / ``any_end``: interior, or an end, of some way.
-    ``min_int_way`` / ``max_int_way``: smallest and largest way it is interior
-    in; they differ exactly when two different ways hold it inside.
-    ``int_count``: interior occurrences over all ways.
+    ``crossing``: interior in two different ways.
+    ``repeated``: interior at two positions or more, over all ways.
 
     Spark estimates the size of exploded node lists as if each had one entry, and
     would broadcast these rows, one per node of the extract, so a merge join is asked for.
@@ -99,9 +98,8 @@ def node_roles(occ: DataFrame) -> DataFrame:
     roles = occ.groupBy("node_id").agg(
         F.max(is_int.cast("int")).cast("boolean").alias("any_int"),
         F.max(F.col("is_end").cast("int")).cast("boolean").alias("any_end"),
-        F.min(F.when(is_int, F.col("way_id"))).alias("min_int_way"),
-        F.max(F.when(is_int, F.col("way_id"))).alias("max_int_way"),
-        F.count(F.when(is_int, F.lit(1))).alias("int_count"),
+        (F.min(F.when(is_int, F.col("way_id"))) != F.max(F.when(is_int, F.col("way_id")))).alias("crossing"),
+        (F.count(F.when(is_int, F.lit(1))) >= 2).alias("repeated"),
     )
     return roles.hint("merge")
 
@@ -109,11 +107,11 @@ def node_roles(occ: DataFrame) -> DataFrame:
 def occurrence_split(mode: str) -> Column:
     """Whether one occurrence makes its (way, node) pair split, given its roles."""
     is_end = F.col("is_end")
-    crossing = F.coalesce(F.col("min_int_way") != F.col("max_int_way"), F.lit(False))
+    crossing = F.coalesce(F.col("crossing"), F.lit(False))
     if mode == COMPAT:
         return F.when(is_end, F.coalesce(F.col("any_int"), F.lit(False))).otherwise(crossing)
     if mode == CORRECTED:
-        repeated = F.coalesce(F.col("int_count") >= 2, F.lit(False))
+        repeated = F.coalesce(F.col("repeated"), F.lit(False))
         touched = F.coalesce(F.col("any_end"), F.lit(False))
         return (~is_end) & (touched | crossing | repeated)
     raise ValueError(f"unknown mode {mode!r}")
@@ -130,7 +128,7 @@ def crossings(ways: DataFrame) -> DataFrame:
     occ = occurrences(ways)
     shared = (
         node_roles(occ)
-        .filter(F.col("min_int_way") != F.col("max_int_way"))
+        .filter("crossing")
         .select("node_id")
     )
     return (

@@ -9,6 +9,7 @@ replaces tables that an earlier result still reads.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,8 +209,7 @@ def whole_way_links(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    flagged = _flagged(spark, base_dir)
+def _merged_links(flagged: DataFrame) -> DataFrame:
     pairs = L.consecutive_cut_pairs(L.cut_points(flagged))
     whole = L.way_shapes(flagged).filter(~F.col("any_flagged") & (F.size("geometry") >= 2)).select(
         L.degree_length_cm(F.col("geometry")).alias("length_cm"),
@@ -223,6 +223,25 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.merge_links(L.segment_links(pairs), whole)
 
 
+def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _merged_links(_flagged(spark, base_dir))
+
+
+def _sound_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tagged links whose both end nodes are network vertices, with their positions.
+
+    Links and way ends are stored first, so that node occurrences are located once for both.
+    """
+    root = _stages(spark, base_dir, COMPAT)
+    flagged = _flagged(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = replace_table(_merged_links(flagged), f"{root}/merged_links")
+        vertices = C.network_nodes(replace_table(L.end_nodes(flagged), f"{root}/end_nodes"))
+    finally:
+        flagged.unpersist()
+    return L.enforce_link_integrity(L.attach_way_tags(merged, scan_ways(spark, base_dir)), vertices)
+
+
 def merge_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment and whole-way links with exact duplicates removed."""
     return _merged(spark, base_dir).select(*L.LINK_FIELDS)
@@ -236,16 +255,12 @@ def attach_way_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enforce_link_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tagged links whose both end nodes are network vertices."""
-    tagged = attach_way_tags(spark, base_dir)
-    vertices = C.network_nodes(_end_nodes(spark, base_dir))
-    return L.enforce_link_integrity(tagged, vertices).select(*L.LINK_FIELDS, *schemas.TAGS)
+    return _sound_links(spark, base_dir).select(*L.LINK_FIELDS, *schemas.TAGS)
 
 
 def assign_link_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final links numbered densely from 1, the same on every run."""
-    tagged = L.attach_way_tags(_merged(spark, base_dir), scan_ways(spark, base_dir))
-    vertices = C.network_nodes(_end_nodes(spark, base_dir))
-    kept = L.enforce_link_integrity(tagged, vertices)
+    kept = replace_table(_sound_links(spark, base_dir), f"{_stages(spark, base_dir, COMPAT)}/links_unnumbered")
     return L.assign_link_ids(kept).select(*schemas.LINK_COLUMNS)
 
 
