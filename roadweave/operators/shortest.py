@@ -1,7 +1,10 @@
 """Shortest ways from every node of a network to the nearest of many places.
 
-Passing distances on from node to node takes as many rounds as the longest way has links.
-Here nodes are taken out of the network instead.  A node that goes leaves direct links between
+Most nodes have a place a few links away.  So distances are first passed on from node to node, each time only
+by nodes whose distance fell in the round before.  All of that together costs about as much as one pass over the links.
+
+Where places are far apart that would take as many rounds as the longest way has links.
+After a few dozen rounds nodes are taken out of the network instead.  A node that goes leaves direct links between
 its neighbours, as long as the ways through it, so distances between the others stay the same.
 In one round go nodes with few neighbours of which no two are next to each other: about a third
 of a chain of any length.  So rounds grow with the logarithm of the network.  Then the nodes
@@ -16,12 +19,15 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadweave.session import checkpoint_root
 from roadweave.sources.stage import replace_table
 
+# Rounds in which distances are passed on before nodes are taken out.
+PASSES = 30
 # Most neighbours of a node that goes: at first, and at last.
 FEW, MANY = 4, 32
 # The limit rises once a round takes out less than this share of the nodes.
@@ -41,6 +47,35 @@ def _picked(steps: DataFrame, few: int, turn: int) -> DataFrame:
     return able.join(rivals, "a", "left").filter(F.col("other").isNull() | (F.col("draw") < F.col("other"))).select("a")
 
 
+def _best(rows: DataFrame) -> DataFrame:
+    """The nearest place of each node."""
+    return rows.groupBy("a").agg(F.min(F.struct("m", "place")).alias("_s")).select("a", "_s.m", "_s.place")
+
+
+def _passed_on(steps: DataFrame, known: DataFrame, root: str, rounds: int | None = None) -> tuple[DataFrame, bool]:
+    """``a, m, place`` of each node after distances were passed on, and whether none can fall any more.
+
+    ``steps`` lead from ``a`` to ``b`` and are listed in both directions, ``known`` are the first distances.  Steps
+    stay dealt by node, so that a round only moves the distances that fell.
+    """
+    spark, turn, done = steps.sparkSession, 0, False
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = steps.select("a", "b", "m").repartition(parts, "b").persist(StorageLevel.MEMORY_AND_DISK)
+    _best(known).write.parquet(f"{root}/turn=0")
+    try:
+        while not done and turn != rounds:
+            turn += 1
+            so_far = spark.read.parquet(root)
+            fell = so_far.filter(F.col("turn") == turn - 1).select(F.col("a").alias("b"), F.col("m").alias("_m"), "place")
+            passed = _best(held.join(fell, "b").select("a", (F.col("m") + F.col("_m")).alias("m"), "place"))
+            before = so_far.groupBy("a").agg(F.min("m").alias("_m"))
+            passed.join(before, "a", "left").filter("_m is null or m < _m").select("a", "m", "place").write.parquet(f"{root}/turn={turn}")
+            done = spark.read.parquet(f"{root}/turn={turn}").isEmpty()
+    finally:
+        held.unpersist()
+    return _best(spark.read.parquet(root)), done
+
+
 def nearest_places(links: DataFrame, places: DataFrame) -> DataFrame:
     """``node_id, distance_m, place`` for every node from which a place can be reached.
 
@@ -50,9 +85,14 @@ def nearest_places(links: DataFrame, places: DataFrame) -> DataFrame:
     spark = links.sparkSession
     root = f"{checkpoint_root(spark).rstrip('/')}/shortest-{uuid.uuid4().hex}"
     both = links.select("a", "b", "m").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "m")).filter("a != b")
+    both = replace_table(both, f"{root}/links")
+    known, done = _passed_on(both, places.select(F.col("node_id").alias("a"), "m", "place"), f"{root}/near", PASSES)
+    if done:
+        return known.select(F.col("a").alias("node_id"), F.col("m").alias("distance_m"), "place")
+
     none = F.lit(None).cast("long")
     # a place is a link without a second node
-    steps = both.withColumn("place", none).unionByName(places.select(F.col("node_id").alias("a"), none.alias("b"), "m", "place"))
+    steps = both.withColumn("place", none).unionByName(known.select("a", none.alias("b"), "m", "place"))
     steps = replace_table(_shortest(steps), f"{root}/steps-0")
     few, turn, left = FEW, 0, steps.select("a").distinct().count()
     while left and few <= MANY:
@@ -71,23 +111,12 @@ def nearest_places(links: DataFrame, places: DataFrame) -> DataFrame:
         if before - left < ENOUGH * before:
             few *= 2
 
-    best = lambda rows: rows.groupBy("a").agg(F.min(F.struct("m", "place")).alias("_s")).select("a", "_s.m", "_s.place")
-    known = replace_table(best(steps.filter("b is null")), f"{root}/core-0")
-    pass_on = 0
-    while left:
-        pass_on += 1
-        near = known.select(F.col("a").alias("b"), F.col("m").alias("_m"), F.col("place").alias("_place"))
-        passed = steps.join(near, "b").select("a", (F.col("m") + F.col("_m")).alias("m"), F.col("_place").alias("place"))
-        fallen = replace_table(best(known.unionByName(passed)), f"{root}/core-{pass_on}")
-        shorter = fallen.join(known.select("a", F.col("m").alias("_m")), "a", "left").filter("_m is null or m < _m")
-        done, known = shorter.isEmpty(), fallen
-        if done:
-            break
+    known, _ = _passed_on(steps.filter("b is not null"), steps.filter("b is null").select("a", "m", "place"), f"{root}/core")
     known.write.parquet(f"{root}/known/turn={turn + 1}")
     while turn:
         known = spark.read.parquet(f"{root}/known").select(F.col("a").alias("_b"), F.col("m").alias("_m"), F.col("place").alias("_place"))
         ways = spark.read.parquet(f"{root}/out-{turn}").select("a", F.explode("next").alias("x")).select("a", "x.*")
         far = ways.filter("b is not null").join(known, F.col("b") == F.col("_b")).select("a", (F.col("m") + F.col("_m")).alias("m"), F.col("_place").alias("place"))
-        best(ways.filter("b is null").select("a", "m", "place").unionByName(far)).write.parquet(f"{root}/known/turn={turn}")
+        _best(ways.filter("b is null").select("a", "m", "place").unionByName(far)).write.parquet(f"{root}/known/turn={turn}")
         turn -= 1
     return spark.read.parquet(f"{root}/known").select(F.col("a").alias("node_id"), F.col("m").alias("distance_m"), "place")

@@ -68,6 +68,17 @@ def test_nearest_places_equal_dijkstra(spark, monkeypatch, few, many):
     assert {r.node_id: r.distance_m for r in found} == pytest.approx(expected, abs=1e-6)
 
 
+def test_near_places_are_found_without_taking_nodes_out(spark, monkeypatch):
+    """Where every node has a place a few links away, no direct links between neighbours are made."""
+    monkeypatch.setattr(shortest, "_picked", lambda *_: pytest.fail("a node was taken out"))
+    rng = random.Random(9)
+    at = lambda x, y: 20 * x + y
+    links = [(at(x, y), at(x + dx, y + dy), rng.random() * 90) for x in range(15) for y in range(15) for dx, dy in ((0, 1), (1, 0))]
+    places = [(at(x, y), rng.random() * 9, x) for x in range(0, 15, 5) for y in range(0, 15, 5)]
+    found = shortest.nearest_places(spark.createDataFrame(links, "a long, b long, m double"), spark.createDataFrame(places, "node_id long, m double, place long"))
+    assert {r.node_id: r.distance_m for r in found.collect()} == pytest.approx(dijkstra(links, places), abs=1e-6)
+
+
 def test_distances_in_a_whole_extract(spark, odd):
     """Across any link the distance changes by no more than the link's length."""
     from roadweave.plans.matching_jobs import stored_network
