@@ -51,16 +51,19 @@ def _ranked(passes: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     ahead.write.parquet(f"{root}/turn=0")
     spark, turn, left = passes.sparkSession, 0, None
     while True:
-        # passes that have not seen their street's end yet; the others are finished
-        rows = spark.read.parquet(f"{root}/turn={turn}")
-        before, left = left, rows.filter("to is not null").count()
+        # Each turn stores the passes that had not seen their street's end before it.  Finished ones stay where they
+        # are: they have no pass to look up, and rows without a key would all meet in one task.
+        so_far = spark.read.parquet(root)
+        going = so_far.filter((F.col("turn") == turn) & F.col("to").isNotNull())
+        before, left = left, going.count()
         if left == 0 or left == before:
             break
-        known = rows.select(F.col("id").alias("to"), F.col("to").alias("_to"), F.col("last").alias("_last"), F.col("steps").alias("_steps"))
-        further = rows.join(known, "to", "left").select("id", F.col("_to").alias("to"), F.coalesce("last", "_last").alias("last"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"))
+        now = so_far.filter((F.col("turn") == turn) | F.col("to").isNull())
+        known = now.select(F.col("id").alias("to"), F.col("to").alias("_to"), F.col("last").alias("_last"), F.col("steps").alias("_steps"))
+        further = going.join(known, "to").select("id", F.col("_to").alias("to"), F.col("_last").alias("last"), (F.col("steps") + F.col("_steps")).alias("steps"))
         turn += 1
         further.write.parquet(f"{root}/turn={turn}")
-    return rows.filter("to is null").select("id", "last", "steps"), rows.filter("to is not null").select("id")
+    return so_far.filter("to is null").select("id", "last", "steps"), going.select("id")
 
 
 def _opened(closed: DataFrame, root: str) -> DataFrame:

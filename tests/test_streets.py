@@ -100,3 +100,12 @@ def test_whole_extract_equals_a_walk(spark, odd):
     assert abs(sum(r.length_m for r in rows) - sum(r.length_cm for r in links) / 100) < 0.1
     key = lambda nodes, line: (tuple(nodes), tuple(tuple(p) for p in line))
     assert Counter(key(r.nodes, r.geometry) for r in rows) == Counter(key(*s) for s in walked(links))
+
+
+def test_finished_passes_are_not_moved_again(spark, tmp_path):
+    """Of 200 streets with one link and one with six links, only the long one is followed after the first turn."""
+    passes = [(2 * i, None) for i in range(200)] + [(1000 + i, 1001 + i if i < 5 else None) for i in range(6)]
+    ranked, endless = streets._ranked(spark.createDataFrame([(0, *p) for p in passes], "start long, id long, next long"), f"{tmp_path}/open")
+    assert {(r.id, r.last, r.steps) for r in ranked.collect()} == {(2 * i, 2 * i, 0) for i in range(200)} | {(1000 + i, 1005, 5 - i) for i in range(6)}
+    assert endless.isEmpty()
+    assert [spark.read.parquet(f"{tmp_path}/open/turn={turn}").count() for turn in range(4)] == [206, 5, 4, 2]
