@@ -109,7 +109,7 @@ def segment_links(pairs: DataFrame) -> DataFrame:
 
 def _ordered_line(points: Column) -> Column:
     """Geometry from a collected ``struct(pos, geom)`` list, in position order."""
-    return F.transform(F.array_sort(points), lambda x: x.geom)
+    return F.sort_array(points)["geom"]
 
 
 def way_shapes(flagged_or_located: DataFrame) -> DataFrame:
@@ -195,10 +195,10 @@ def corrected_links(flagged: DataFrame) -> DataFrame:
         "way_id", "pos", "node_id", "geom", "_m", F.explode(idx).alias("_link")
     ).filter((F.col("_link") >= 1) & (F.col("_link") < F.col("_m")))
     grouped = member.groupBy("way_id", "_link").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "node_id", "geom"))).alias("_pts")
+        F.sort_array(F.collect_list(F.struct("pos", "node_id", "geom"))).alias("_pts")
     )
     pts = F.col("_pts")
-    line = F.transform(pts, lambda x: x.geom)
+    line = pts["geom"]
     return grouped.filter(F.size(pts) >= 2).select(
         ground_length_cm(line).alias("length_cm"),
         "way_id",
