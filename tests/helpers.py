@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import duckdb
@@ -33,3 +34,10 @@ def duckdb_rows(sql: str, base_dir: str, tables=("osm_way", "osm_node", "bus_sto
     names = rel.columns
     out = Counter(json.dumps([plain(v) for v in row], sort_keys=True) for row in rel.fetchall())
     return names, out
+
+
+def shuffled_columns(df) -> list[set[str]]:
+    """The columns that each shuffle of a query plan carries."""
+    plan = df.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plan, re.MULTILINE)
+    return [set(re.sub(r"#\d+L?", "", columns).split(", ")) for columns in inputs]
